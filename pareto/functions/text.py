@@ -48,7 +48,7 @@ def reject_reason(value: Column, dims: Column) -> Column:
     )
     return (
         F.when(value.isNull(), F.lit("null"))
-        .when(F.size(toks) != dims, F.lit("arity"))
+        .when(F.size(toks) != F.coalesce(dims, F.lit(-1)), F.lit("arity"))
         .when(~well_formed, F.lit("token"))
         .when(~in_range, F.lit("range"))
     )

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from ..functions.cells import cell_of, cell_count
 from ..functions.dominance import dominates_cols, keys_match
-from ..session import materialize
+from ..session import materialize, ship_package
 from .kernel import skyline_index
 
 CHUNK_ROWS = 200_000
@@ -102,6 +102,7 @@ def local_skyline(df: DataFrame, dims: Sequence[str], keys: Sequence[str] = (),
     """
     dims = list(dims)
     keys = list(keys)
+    ship_package(df.sparkSession)
     sub = df.select(*keys, *dims)
     schema = sub.schema
 

@@ -8,10 +8,41 @@ sets it before running.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run NumPy kernels inside tasks call this first.  The
+    package is zipped once on the driver and added with ``addPyFile``, which
+    Spark distributes to every executor, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(root)
+    name = os.path.basename(root)
+    folder = tempfile.mkdtemp(prefix="pareto-pyfiles-")
+    archive = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
