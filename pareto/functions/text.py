@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 INT32_MIN = -(1 << 31)
 INT32_MAX = (1 << 31) - 1
 
-# One token: an optional sign, then ASCII digits only.
-TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+# One token: an optional sign, then ASCII digits only.  \A and \z anchor
+# at the very ends of the text; Java's $ would also accept a trailing "\r".
+TOKEN_PATTERN = r"\A[+-]?[0-9]+\z"
+TRAILING_SPACES = r" +\z"
 
 # Reasons a record is rejected, in the order they are checked.
 REJECT_REASONS = ("null", "arity", "token", "range")
@@ -30,7 +32,7 @@ def render_point(xs: Sequence[Column]) -> Column:
 def point_tokens(value: Column) -> Column:
     """Tokens of a record: trailing spaces dropped, then split on every single
     space, so doubled or leading spaces leave empty tokens."""
-    return F.split(F.regexp_replace(value, " +$", ""), " ", -1)
+    return F.split(F.regexp_replace(value, TRAILING_SPACES, ""), " ", -1)
 
 
 def reject_reason(value: Column, dims: Column) -> Column:

@@ -12,14 +12,17 @@ checkpoint.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import render_point
 from ..operators.skyline import skyline
 from ..plans.offers import MEASURES, normalized_region
 from ..session import scratch_path
-from ..sources.records import parse_records
+from ..sources.records import parse_records, valid_points
 from ..sources.streams import (
     RECORD_SCHEMA,
     REQUEST_SCHEMA,
@@ -30,6 +33,7 @@ from ..sources.streams import (
 )
 from ..sources.tables import read_table
 from ..sources.topics import SERVICE_TOPICS, TopicSpec, topic
+from .frontier import FrontierStore
 from .stateful import ProgressiveSkylineJob, latest_versions, progressive_skyline_by_key, running_skyline
 from .triggered import TriggeredSkylineJob
 
@@ -243,3 +247,22 @@ def skyline_text_file_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     sky = skyline(parsed.where(F.col("reason").isNull()), spec.columns, strategy="angle", splits=2)
     sky.select(render_point([F.col(c) for c in spec.columns]).alias("line")).write.mode("overwrite").text(out_dir)
     return spark.read.text(out_dir).select(F.col("value").alias("line"))
+
+
+# ------------------------------------------------------ frontier merge
+
+FRONTIER_SPLIT = datetime(2026, 3, 16, tzinfo=timezone.utc)
+
+
+def frontier_incremental_merge(spark: SparkSession, base_dir: str, split=FRONTIER_SPLIT,
+                               work_dir: str | None = None, spec: TopicSpec = D4) -> DataFrame:
+    """Store frontier version 1 (points before ``split``), then merge the
+    newer points into it as version 2.  Version 2 is built from version 1 and
+    the batch only, never from "the latest" version, so rerunning the merge
+    rewrites the same rows."""
+    work = _work(spark, "frontier-merge", work_dir)
+    dims = spec.columns
+    store = FrontierStore(spark, f"{work}/frontier", T.StructType([T.StructField(c, T.LongType()) for c in dims]))
+    pts = valid_points(read_table(spark, base_dir, "point_messages"), spec, ["ingest_ts"])
+    store.write(skyline(pts.where(F.col("ingest_ts") < F.lit(split)), dims), 1)
+    return store.merge(pts.where(F.col("ingest_ts") >= F.lit(split)).select(*dims), dims, 2)
