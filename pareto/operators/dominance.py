@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ..session import materialize, ship_package
 from . import kernel
-from .skyline import BROADCAST_LIMIT, _order_key, complete_points, drop_dominated, skyline
+from .skyline import BROADCAST_LIMIT, _order_key, complete_points, drop_dominated, order_bound, skyline
 
 PROBE_CHUNK = 200_000
 
@@ -46,7 +46,7 @@ def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
         chunk = materialize(part.orderBy("_k").limit(broadcast_limit))
         if chunk.count() == 0:
             return out
-        lo = F.struct(*[F.lit(v) for v in chunk.agg(F.max("_k")).collect()[0][0]])
+        lo = order_bound(keyed, chunk.agg(F.max("_k")).collect()[0][0])
         out = materialize(drop_dominated(out, chunk.drop("_k"), dims, broadcast_b=True))
 
 

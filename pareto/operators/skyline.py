@@ -185,6 +185,12 @@ def _order_key(dims: Sequence[str]) -> Column:
     return F.struct(total.alias("_s"), *[F.col(d) for d in dims])
 
 
+def order_bound(keyed: DataFrame, value) -> Column:
+    """A literal of the ``_k`` column's own struct type holding ``value``."""
+    kt = keyed.schema["_k"].dataType
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, kt.fields)])
+
+
 def merge_global(candidates: DataFrame, dims: Sequence[str],
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Exact skyline of a candidate set, distributed and with bounded broadcasts.
@@ -205,7 +211,7 @@ def merge_global(candidates: DataFrame, dims: Sequence[str],
         last = chunk.agg(F.max("_k").alias("m")).collect()[0]["m"]
         chunk_sky = materialize(drop_dominated(chunk, chunk, dims, broadcast_b=True).select(*dims))
         finals.append(chunk_sky)
-        bound = F.struct(*[F.lit(v) for v in last])
+        bound = order_bound(keyed, last)
         remaining = keyed.where(F.col("_k") > bound).drop("_k")
         rest = materialize(drop_dominated(remaining, chunk_sky, dims, broadcast_b=True))
         n = rest.count()
