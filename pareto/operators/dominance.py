@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,6 +145,55 @@ def dominance_stat(probe: DataFrame, build: DataFrame, dims: Sequence[str], out_
     return result
 
 
+BLOCK_ROWS = 50_000
+
+
+def keyed_min_dominator(points: DataFrame, dims: Sequence[str], by: Sequence[str], value: str,
+                        out_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out_col``: per ``by`` key, the least ``value`` (an integer
+    column) among the key's points that dominate the row; null when none does.
+
+    Points must be distinct per key.  A key with ``n`` points is split by a
+    hash of the point into ``ceil(n / block_rows)`` blocks, and each pair of
+    (probe block, build block) is compared in its own ``cogroup`` task, so no
+    task holds more than two blocks however large one key grows.  Partial
+    minima are then folded with a ``min`` aggregation.
+    """
+    dims = list(dims)
+    by = list(by)
+    spark = points.sparkSession
+    ship_package(spark)
+    sizes = points.groupBy(*by).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nb"))
+    cond = None
+    for k in by:
+        c = points[k].eqNullSafe(sizes[k])
+        cond = c if cond is None else cond & c
+    blocked = points.join(sizes, cond, "inner").select(
+        points["*"], F.pmod(F.xxhash64(*dims), sizes["_nb"]).cast("int").alias("_blk"), sizes["_nb"])
+    blocked = materialize(blocked)
+    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    probe = blocked.select(*by, *dims, value, F.col("_blk").alias("_pb"), every.alias("_bb"))
+    build = blocked.select(*by, *dims, value, every.alias("_pb"), F.col("_blk").alias("_bb"))
+    schema = T.StructType([probe.schema[c] for c in [*by, *dims, value]]
+                          + [T.StructField(out_col, T.LongType(), True)])
+
+    def pair(probe_pdf: pd.DataFrame, build_pdf: pd.DataFrame) -> pd.DataFrame:
+        out = probe_pdf[[*by, *dims, value]].copy()
+        if len(out) == 0:
+            out[out_col] = pd.Series([], dtype="Int64")
+            return out
+        pcols = [probe_pdf[d].to_numpy() for d in dims]
+        bcols = [build_pdf[d].to_numpy() for d in dims]
+        got = kernel.dominance_min(bcols, pcols, build_pdf[value].to_numpy(dtype=np.int64))
+        out[out_col] = pd.array(list(got), dtype="Int64")
+        return out
+
+    keys = [*by, "_pb", "_bb"]
+    partial = probe.groupBy(*keys).cogroup(build.groupBy(*keys)).applyInPandas(pair, schema)
+    return partial.groupBy(*by, *dims, value).agg(F.min(out_col).alias(out_col))
+
+
 def distinct_points(df: DataFrame, dims: Sequence[str], count_col: str | None = None) -> DataFrame:
     """Collapse rows equal on every dimension, optionally counting them."""
     pts = complete_points(df, dims)

@@ -38,8 +38,7 @@ from pyspark.sql import types as T
 
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from . import kernel
-from .dominance import dominance_stat
+from .dominance import dominance_stat, keyed_min_dominator
 from .skyline import _renamed, skyline
 
 MARK_LIMIT = 1_000_000
@@ -103,29 +102,13 @@ def assign_epoch(df: DataFrame, time: Column, marks: DataFrame, out_col: str,
         parts.append(df.where(cond).withColumn(out_col, placer(arr, offset)(t)))
         offset += len(arr)
         lo = int(arr[-1])
-    parts.append(df.where(t > F.lit(lo) | t.isNull()).withColumn(out_col, F.lit(None).cast("bigint")))
+    parts.append(df.where((t > F.lit(lo)) | t.isNull()).withColumn(out_col, F.lit(None).cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _keyed_min_dominator(u: DataFrame, dims: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per key, the least epoch ``_e`` of a point dominating each point."""
-    ship_package(u.sparkSession)
-    schema = T.StructType(u.schema.fields + [T.StructField("_d", T.LongType(), True)])
-    dims = list(dims)
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [pdf[d].to_numpy() for d in dims]
-        d = kernel.dominance_min(cols, cols, pdf["_e"].to_numpy(dtype=np.int64))
-        pdf = pdf.copy()
-        pdf["_d"] = pd.array(list(d), dtype="Int64")
-        return pdf
-
-    return u.groupBy(*by).applyInPandas(per_key, schema)
-
-
 def point_lifetimes(points: DataFrame, dims: Sequence[str], epoch_col: str,
                     by: Sequence[str] = (), **skyline_options) -> DataFrame:
     """For every point that is ever on a cumulative snapshot: its first epoch
@@ -140,7 +123,7 @@ def point_lifetimes(points: DataFrame, dims: Sequence[str], epoch_col: str,
         F.min(epoch_col).cast("bigint").alias("_e"))
     u = materialize(skyline(first, dims, by=[*by, "_e"], **skyline_options))
     if by:
-        withd = _keyed_min_dominator(u, dims, by)
+        withd = keyed_min_dominator(u, dims, by, "_e", "_d")
     else:
         withd = dominance_stat(u, u.select(*dims, "_e"), dims, "_d", "min_dominator", "_e")
     return withd.where(F.col("_d").isNull() | (F.col("_d") > F.col("_e")))
