@@ -10,6 +10,7 @@ precision above 2**53).  Smaller is better on every dimension.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 # Cells of a comparison matrix evaluated at once; bounds the memory of one
 # dominance test to a few tens of megabytes whatever the input size.
@@ -144,6 +145,26 @@ def dominance_any(build, probe, build_rank=None, probe_rank=None) -> np.ndarray:
     return _probe(build, probe, "dominated_by", None, "any", build_rank, probe_rank)
 
 
+def _narrow(cols):
+    """Integer columns as int32 when every value fits: half the memory traffic
+    for the same comparisons."""
+    out = []
+    for c in cols:
+        if c.dtype.kind in "iu" and len(c) and c.min() >= np.iinfo(np.int32).min and c.max() <= np.iinfo(np.int32).max:
+            c = c.astype(np.int32)
+        out.append(c)
+    return out
+
+
+def _equal_counts(build, probe) -> np.ndarray:
+    """For every probe point, how many build points equal it (a hash merge)."""
+    names = list(range(len(build)))
+    b = pd.DataFrame({i: c for i, c in zip(names, build)})
+    counts = b.groupby(names, sort=False).size().rename("_n").reset_index()
+    p = pd.DataFrame({i: c for i, c in zip(names, probe)})
+    return p.merge(counts, on=names, how="left")["_n"].fillna(0).to_numpy(dtype=np.int64)
+
+
 def _probe(build, probe, direction, build_value, op, build_rank=None, probe_rank=None):
     k = len(probe[0])
     m = len(build[0])
@@ -155,48 +176,70 @@ def _probe(build, probe, direction, build_value, op, build_rank=None, probe_rank
         out = np.full(k, np.iinfo(np.int64).max, dtype=np.int64)
     if k == 0 or m == 0:
         return out if op != "min" else _finish_min(out)
-    # Sort the build side on the first axis so each probe block only scans
-    # the prefix (or suffix) that can take part in a dominance relation.
+    ints = all(c.dtype.kind in "iu" for c in list(build) + list(probe))
+    if ints:
+        both = _narrow([np.concatenate([b, p]) for b, p in zip(build, probe)])
+        build = [c[:m] for c in both]
+        probe = [c[m:] for c in both]
+    # Sort both sides on the first axis: each probe block then scans only the
+    # build prefix (or suffix) that can take part in a dominance relation.
     order = np.argsort(build[0], kind="stable")
     build = _take(build, order)
     if build_value is not None:
         build_value = np.asarray(build_value)[order]
     if build_rank is not None:
         build_rank = np.asarray(build_rank)[order]
+    porder = np.argsort(probe[0], kind="stable")
+    probe = _take(probe, porder)
+    if probe_rank is not None:
+        probe_rank = np.asarray(probe_rank)[porder]
+    res = np.empty_like(out)
+    res[:] = out
+    # Counting needs no strictness test: strict dominators are the weak ones
+    # minus the equal points, which a hash merge counts.
+    weak_only = op == "count"
     pblock = 2048
     for plo in range(0, k, pblock):
         phi = min(k, plo + pblock)
         p = [c[plo:phi] for c in probe]
         if direction == "dominated_by":
-            lo_b, hi_b = 0, int(np.searchsorted(build[0], p[0].max(), side="right"))
+            lo_b, hi_b = 0, int(np.searchsorted(build[0], p[0][-1], side="right"))
         else:
-            lo_b, hi_b = int(np.searchsorted(build[0], p[0].min(), side="left")), m
+            lo_b, hi_b = int(np.searchsorted(build[0], p[0][0], side="left")), m
         step = max(1, _MATRIX_CELLS // (phi - plo))
         for blo in range(lo_b, hi_b, step):
             bhi = min(hi_b, blo + step)
             b = [c[blo:bhi] for c in build]
             if direction == "dominated_by":
                 le = b[0][:, None] <= p[0][None, :]
-                lt = b[0][:, None] < p[0][None, :]
                 for bc, pc in zip(b[1:], p[1:]):
                     le &= bc[:, None] <= pc[None, :]
-                    lt |= bc[:, None] < pc[None, :]
+                if not weak_only:
+                    lt = b[0][:, None] < p[0][None, :]
+                    for bc, pc in zip(b[1:], p[1:]):
+                        lt |= bc[:, None] < pc[None, :]
             else:
                 le = p[0][None, :] <= b[0][:, None]
-                lt = p[0][None, :] < b[0][:, None]
                 for bc, pc in zip(b[1:], p[1:]):
                     le &= pc[None, :] <= bc[:, None]
-                    lt |= pc[None, :] < bc[:, None]
+                if not weak_only:
+                    lt = p[0][None, :] < b[0][:, None]
+                    for bc, pc in zip(b[1:], p[1:]):
+                        lt |= pc[None, :] < bc[:, None]
+            if weak_only:
+                res[plo:phi] += np.count_nonzero(le, axis=0)
+                continue
             dom = le & lt
             if build_rank is not None:
                 dom &= build_rank[blo:bhi, None] < probe_rank[None, plo:phi]
-            if op == "count":
-                out[plo:phi] += dom.sum(axis=0)
-            elif op == "any":
-                out[plo:phi] |= dom.any(axis=0)
+            if op == "any":
+                res[plo:phi] |= dom.any(axis=0)
             else:
                 vals = np.where(dom, build_value[blo:bhi, None], np.iinfo(np.int64).max)
-                out[plo:phi] = np.minimum(out[plo:phi], vals.min(axis=0))
+                res[plo:phi] = np.minimum(res[plo:phi], vals.min(axis=0))
+    if weak_only:
+        res -= _equal_counts(build, probe)
+    out[porder] = res
     return out if op != "min" else _finish_min(out)
 
 

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -64,6 +65,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into reliable storage and cut its lineage, so later
-    actions neither recompute it nor lose it with an executor."""
+    actions neither recompute it nor lose it with an executor.
+
+    The rows are cached while the checkpoint is written: an eager checkpoint
+    runs one job to count the rows and another to write them, and without the
+    cache the second would compute them again.  The cache is dropped once the
+    files exist; the result reads the files.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
