@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 from ..functions.cells import cell_of, cell_count
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from .kernel import skyline_index
+from .kernel import dominance_any, skyline_index
 
 CHUNK_ROWS = 200_000
 BROADCAST_LIMIT = 100_000
@@ -175,6 +176,32 @@ def drop_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str], keys: Sequen
     return a.join(rb, cond, "left_anti")
 
 
+def drop_dominated_by_small(a: DataFrame, b: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Rows of ``a`` that no point of ``b`` dominates, where ``b`` is known to
+    be small (callers count it under ``broadcast_limit`` first).
+
+    ``b``'s points are read once and broadcast; every task of ``a`` tests its
+    Arrow batches against them with the NumPy kernel, in parallel and without
+    a nested-loop join.
+    """
+    dims = list(dims)
+    spark = a.sparkSession
+    ship_package(spark)
+    tbl = b.select(*dims).toArrow()
+    bc = spark.sparkContext.broadcast([_arrow_column(tbl, d) for d in dims])
+
+    def run(batches):
+        build = bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            t = pa.Table.from_batches([batch])
+            keep = ~dominance_any(build, [_arrow_column(t, d) for d in dims])
+            yield from t.filter(pa.array(keep)).to_batches()
+
+    return a.mapInArrow(run, a.schema)
+
+
 def _order_key(dims: Sequence[str]) -> Column:
     """A linear extension of dominance: the coordinate sum, then the
     coordinates themselves.  A dominating point always sorts first."""
@@ -209,13 +236,13 @@ def merge_global(candidates: DataFrame, dims: Sequence[str],
         keyed = rest.withColumn("_k", _order_key(dims))
         chunk = materialize(keyed.orderBy("_k").limit(broadcast_limit))
         last = chunk.agg(F.max("_k").alias("m")).collect()[0]["m"]
-        chunk_sky = materialize(drop_dominated(chunk, chunk, dims, broadcast_b=True).select(*dims))
+        chunk_sky = materialize(drop_dominated_by_small(chunk.select(*dims), chunk, dims))
         finals.append(chunk_sky)
         bound = order_bound(keyed, last)
         remaining = keyed.where(F.col("_k") > bound).drop("_k")
-        rest = materialize(drop_dominated(remaining, chunk_sky, dims, broadcast_b=True))
+        rest = materialize(drop_dominated_by_small(remaining, chunk_sky, dims))
         n = rest.count()
-    finals.append(drop_dominated(rest, rest, dims, broadcast_b=True))
+    finals.append(drop_dominated_by_small(rest, rest, dims))
     out = finals[0]
     for f in finals[1:]:
         out = out.unionByName(f)
@@ -252,6 +279,50 @@ def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy
     return merge_global(cand, dims, broadcast_limit)
 
 
+def skyline_layers(df: DataFrame, dims: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Peel the distinct points of ``df`` into skyline layers: layer 1 is the
+    skyline, layer k the skyline of what layers 1..k-1 leave.  Returns
+    ``dims`` and ``layer``.
+
+    Each layer is one distributed pass over the points still unassigned:
+    per-partition skylines (cached for the pass), their merge, and one
+    equi-join that flags the layer's points, written to reliable storage.
+    The flag join broadcasts the layer only when its candidates were counted
+    under ``broadcast_limit``.
+    """
+    dims = list(dims)
+    _check_dims(df, dims)
+    rest = materialize(complete_points(df.select(*dims), dims).distinct())
+    left = rest.count()
+    layers = []
+    layer = 1
+    while left > 0:
+        cand = local_skyline(rest, dims).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            small = cand.count() <= broadcast_limit
+            if small:
+                top = drop_dominated_by_small(cand, cand, dims)
+            else:
+                top = merge_global(cand, dims, broadcast_limit)
+            top = top.select(*dims, F.lit(True).alias("_top"))
+            flagged = materialize(rest.join(F.broadcast(top) if small else top, dims, "left"))
+        finally:
+            cand.unpersist()
+        peeled = flagged.where(F.col("_top")).count()
+        if peeled == 0:
+            raise RuntimeError("a non-empty point set has an empty skyline; are the dimensions comparable?")
+        layers.append(flagged.where(F.col("_top")).select(*dims, F.lit(layer).alias("layer")))
+        rest = flagged.where(F.col("_top").isNull()).select(*dims)
+        left -= peeled
+        layer += 1
+    if not layers:
+        return rest.select(*dims, F.lit(1).alias("layer"))
+    out = layers[0]
+    for extra in layers[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def skyline_rows(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), **kwargs) -> DataFrame:
     """The rows of ``df`` whose point is on the skyline of its ``by`` group.
     Rows with equal points share the outcome."""

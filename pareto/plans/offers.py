@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dominance import dominance_stat
-from ..operators.skyline import complete_points, skyline, skyline_rows
+from ..operators.skyline import complete_points, skyline, skyline_layers, skyline_rows
 from ..session import materialize
 from ..sources.tables import read_table
 
@@ -215,23 +215,9 @@ def offer_top_k_dominating(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 def offer_skyline_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Peel the catalog into skyline layers: layer k is the skyline of what
-    layers 1..k-1 leave.  Each peel is a distributed skyline job over the
-    remaining points, materialised so the plan stays short."""
+    layers 1..k-1 leave; offers with equal measures share a layer."""
     elig = eligible(spark, base_dir).select("offer_id", *MEASURES).distinct()
-    remaining = materialize(elig.select(*MEASURES).distinct())
-    layers = []
-    layer = 1
-    while remaining.count() > 0:
-        sky = materialize(skyline(remaining, MEASURES))
-        layers.append(sky.withColumn("layer", F.lit(layer)))
-        remaining = materialize(remaining.join(sky, MEASURES, "left_anti"))
-        layer += 1
-    if not layers:
-        return elig.select("offer_id", F.lit(1).alias("layer")).limit(0)
-    assigned = layers[0]
-    for extra in layers[1:]:
-        assigned = assigned.unionByName(extra)
-    return elig.join(assigned, MEASURES).select("offer_id", "layer")
+    return elig.join(skyline_layers(elig, MEASURES), MEASURES).select("offer_id", "layer")
 
 
 def offer_skyline_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
