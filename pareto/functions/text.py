@@ -12,14 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT32_MIN = -(1 << 31)
-INT32_MAX = (1 << 31) - 1
-
-# One token: an optional sign, then ASCII digits only.  \A and \z anchor
-# at the very ends of the text; Java's $ would also accept a trailing "\r".
-TOKEN_PATTERN = r"\A[+-]?[0-9]+\z"
-TRAILING_SPACES = r" +\z"
-
 # Reasons a record is rejected, in the order they are checked.
 REJECT_REASONS = ("null", "arity", "token", "range")
 
@@ -32,30 +24,19 @@ def render_point(xs: Sequence[Column]) -> Column:
 def point_tokens(value: Column) -> Column:
     """Tokens of a record: trailing spaces dropped, then split on every single
     space, so doubled or leading spaces leave empty tokens."""
-    return F.split(F.regexp_replace(value, TRAILING_SPACES, ""), " ", -1)
-
-
-def reject_reason(value: Column, dims: Column) -> Column:
-    """Why a record is not a valid point of ``dims`` coordinates, or null.
-
-    Checked in order: a null value, the wrong number of tokens, a token that
-    is not a signed decimal integer, a number outside signed 32 bits.
-    """
-    toks = point_tokens(value)
-    well_formed = F.forall(toks, lambda t: t.rlike(TOKEN_PATTERN))
-    in_range = F.forall(
-        toks,
-        lambda t: t.try_cast("bigint").isNotNull()
-        & t.try_cast("bigint").between(INT32_MIN, INT32_MAX),
-    )
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(F.size(toks) != F.coalesce(dims, F.lit(-1)), F.lit("arity"))
-        .when(~well_formed, F.lit("token"))
-        .when(~in_range, F.lit("range"))
-    )
-
-
-def coordinate(value: Column, i: int) -> Column:
-    """Coordinate ``i`` of a record already known to be valid."""
-    return F.get(point_tokens(value), i).try_cast("bigint")
+    return F.split(F.rtrim(value), " ", -1)
+
+
+def record_pattern(dims: int) -> str:
+    """A whole valid record of ``dims`` coordinates: signed decimal tokens
+    separated by single spaces, then any trailing spaces.  ``\A`` and ``\z``
+    anchor at the very ends of the text; ``$`` would also accept a trailing
+    carriage return."""
+    token = r"[+-]?[0-9]+"
+    return rf"\A{token}(?: {token}){{{dims - 1}}} *\z"
+
+
+def well_shaped(value: Column, dims: int) -> Column:
+    """Whether ``value`` has the shape of a valid record of ``dims``
+    coordinates; one anchored regular expression, no array is built."""
+    return value.rlike(record_pattern(dims))

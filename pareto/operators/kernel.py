@@ -124,6 +124,33 @@ def skyline_index(cols) -> np.ndarray:
     return uniq[order[_skyline_sorted(sub)]]
 
 
+def peel_layers(cols, depth: int):
+    """The first ``depth`` skyline layers of the given points.
+
+    Returns ``(index, layer)``: row indices, one per distinct point whose
+    layer is at most ``depth``, and that layer (1-based).  Layer 1 is the
+    skyline, layer k the skyline of what layers 1..k-1 leave.
+    """
+    if not cols or len(cols[0]) == 0:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty
+    idx = distinct_index(cols)
+    out_idx, out_layer = [], []
+    for layer in range(1, depth + 1):
+        if len(idx) == 0:
+            break
+        top = skyline_index([c[idx] for c in cols])
+        out_idx.append(idx[top])
+        out_layer.append(np.full(len(top), layer, dtype=np.int64))
+        rest = np.ones(len(idx), dtype=bool)
+        rest[top] = False
+        idx = idx[rest]
+    if not out_idx:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty
+    return np.concatenate(out_idx), np.concatenate(out_layer)
+
+
 def dominance_count(build, probe, direction: str = "dominated_by") -> np.ndarray:
     """For every probe point, how many build points dominate it
     (``dominated_by``) or how many build points it dominates (``dominates``).

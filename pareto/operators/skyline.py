@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from ..functions.cells import cell_of, cell_count
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from .kernel import dominance_any, skyline_index
+from .kernel import dominance_any, peel_layers, skyline_index
 
 CHUNK_ROWS = 200_000
 BROADCAST_LIMIT = 100_000
@@ -279,42 +279,123 @@ def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy
     return merge_global(cand, dims, broadcast_limit)
 
 
-def skyline_layers(df: DataFrame, dims: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+LAYER_DEPTH = 8
+MAX_LAYER_DEPTH = 256
+
+
+def local_layers(df: DataFrame, dims: Sequence[str], depth: int,
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Rows of ``df`` (distinct points) in the first ``depth`` skyline layers
+    of their own chunk: every partition is read in chunks of about
+    ``chunk_rows`` rows and each chunk is peeled on its own.  No shuffle.
+
+    A chunk holds only some of the points, so its chains are no longer than
+    the whole set's: a point in the first ``depth`` layers of the whole set
+    is in the first ``depth`` layers of its chunk, and so are all the points
+    above it.  The union of the chunks' results therefore holds the first
+    ``depth`` layers of the whole set, and every point needed to place them.
+    """
+    dims = list(dims)
+    ship_package(df.sparkSession)
+    sub = df.select(*dims)
+
+    def peel(tbl: pa.Table) -> pa.Table:
+        idx, _ = peel_layers([_arrow_column(tbl, d) for d in dims], depth)
+        return tbl.take(pa.array(idx))
+
+    def run(batches):
+        buf, rows, schema = [], 0, None
+        for b in batches:
+            schema = b.schema
+            if b.num_rows == 0:
+                continue
+            buf.append(b)
+            rows += b.num_rows
+            if rows >= chunk_rows:
+                yield from peel(pa.Table.from_batches(buf, schema=schema)).to_batches()
+                buf, rows = [], 0
+        if buf:
+            yield from peel(pa.Table.from_batches(buf, schema=schema)).to_batches()
+
+    return sub.mapInArrow(run, sub.schema)
+
+
+def peel_bounded(cand: DataFrame, dims: Sequence[str], depth: int) -> DataFrame:
+    """``dims`` and ``_l``: the first ``depth`` layers of ``cand``, a point set
+    whose size the caller has counted under the broadcast limit.  It is peeled
+    in one task, like any other bounded broadcast side."""
+    dims = list(dims)
+    ship_package(cand.sparkSession)
+    sub = cand.select(*dims)
+    schema = T.StructType(sub.schema.fields + [T.StructField("_l", T.LongType(), False)])
+
+    def run(batches):
+        got = [b for b in batches if b.num_rows]
+        if not got:
+            return
+        tbl = pa.Table.from_batches(got)
+        idx, layer = peel_layers([_arrow_column(tbl, d) for d in dims], depth)
+        out = tbl.take(pa.array(idx)).append_column("_l", pa.array(layer, pa.int64()))
+        yield from out.to_batches()
+
+    return sub.coalesce(1).mapInArrow(run, schema)
+
+
+def skyline_layers(df: DataFrame, dims: Sequence[str], broadcast_limit: int = BROADCAST_LIMIT,
+                   depth: int = LAYER_DEPTH) -> DataFrame:
     """Peel the distinct points of ``df`` into skyline layers: layer 1 is the
     skyline, layer k the skyline of what layers 1..k-1 leave.  Returns
     ``dims`` and ``layer``.
 
-    Each layer is one distributed pass over the points still unassigned:
-    per-partition skylines (cached for the pass), their merge, and one
-    equi-join that flags the layer's points, written to reliable storage.
-    The flag join broadcasts the layer only when its candidates were counted
-    under ``broadcast_limit``.
+    A point's layer is one plus the length of the longest chain of points
+    dominating one another above it, so the first ``depth`` layers depend
+    only on the points in them.  Each distributed pass peels ``depth`` layers
+    at once:
+
+    1. ``local_layers`` keeps, per chunk of every partition, the chunk's own
+       first ``depth`` layers: a superset of the global ones that holds every
+       point above them;
+    2. when those candidates count under ``broadcast_limit``, one task peels
+       them, and the first ``depth`` layers it finds are final;
+    3. a broadcast anti-join removes the placed points, and the rest is
+       written to reliable storage for the next pass.
+
+    ``depth`` doubles while candidates stay well under the limit and halves
+    when they exceed it.  At depth 1 with too many candidates, the pass falls
+    back to the chunked global merge for one layer.
     """
     dims = list(dims)
     _check_dims(df, dims)
+    depth = max(1, int(depth))
     rest = materialize(complete_points(df.select(*dims), dims).distinct())
     left = rest.count()
     layers = []
-    layer = 1
+    base = 0
     while left > 0:
-        cand = local_skyline(rest, dims).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            small = cand.count() <= broadcast_limit
-            if small:
-                top = drop_dominated_by_small(cand, cand, dims)
-            else:
-                top = merge_global(cand, dims, broadcast_limit)
-            top = top.select(*dims, F.lit(True).alias("_top"))
-            flagged = materialize(rest.join(F.broadcast(top) if small else top, dims, "left"))
-        finally:
-            cand.unpersist()
-        peeled = flagged.where(F.col("_top")).count()
+        cand = materialize(local_layers(rest, dims, depth))
+        n = cand.count()
+        if n > broadcast_limit and depth > 1:
+            depth = max(1, depth // 2)
+            continue
+        if n > broadcast_limit:
+            top = merge_global(cand, dims, broadcast_limit).select(*dims, F.lit(1).cast("long").alias("_l"))
+            top = materialize(top)
+            placed = top.select(*dims)
+            peeled_depth = 1
+        else:
+            top = materialize(peel_bounded(cand, dims, depth))
+            placed = F.broadcast(top.select(*dims))
+            peeled_depth = depth
+        peeled = top.count()
         if peeled == 0:
             raise RuntimeError("a non-empty point set has an empty skyline; are the dimensions comparable?")
-        layers.append(flagged.where(F.col("_top")).select(*dims, F.lit(layer).alias("layer")))
-        rest = flagged.where(F.col("_top").isNull()).select(*dims)
+        layers.append(top.select(*dims, (F.col("_l") + F.lit(base)).cast("int").alias("layer")))
+        base += peeled_depth
         left -= peeled
-        layer += 1
+        if left > 0:
+            rest = materialize(rest.join(placed, dims, "left_anti"))
+        if n <= broadcast_limit // 4:
+            depth = min(MAX_LAYER_DEPTH, depth * 2)
     if not layers:
         return rest.select(*dims, F.lit(1).alias("layer"))
     out = layers[0]

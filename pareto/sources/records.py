@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import coordinate, reject_reason
+from ..functions.text import point_tokens, well_shaped
 from .topics import SERVICE_TOPICS, TopicSpec, coordinate_names, max_dims
 
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
@@ -50,21 +50,40 @@ def dedup_records(messages: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataF
     return messages.dropDuplicates(list(key))
 
 
+def _shape_test(topics: Sequence[TopicSpec]) -> Column:
+    """Whether a record has the shape of a valid point of its topic."""
+    shaped = None
+    for t in topics:
+        test = well_shaped(F.col("value"), t.dims)
+        shaped = (F.when(F.col("topic") == t.name, test) if shaped is None
+                  else shaped.when(F.col("topic") == t.name, test))
+    return F.coalesce(shaped, F.lit(False))
+
+
 def parse_records(messages: DataFrame, topics: Sequence[TopicSpec] = SERVICE_TOPICS) -> DataFrame:
     """Add ``reason`` (null when valid) and coordinates ``x0 ..`` to records.
 
     Coordinates past a topic's dimension count, and all coordinates of an
-    invalid record, are null.
+    invalid record, are null.  Reasons are checked in order: a null value,
+    the wrong number of tokens, a malformed token, a number outside signed
+    32 bits.  The record is split once, into 32-bit integers, where a token
+    that does not fit becomes null; with the right number of tokens, a token
+    is malformed exactly when the record fails its topic's record pattern.
+    No per-token lambda is needed, so the parse runs in generated code.
     """
     d = dims_of_topic(topics)
-    reason = reject_reason(F.col("value"), d)
-    out = messages.withColumn("reason", reason)
-    width = max_dims(topics)
-    coords = {
-        name: F.when(F.col("reason").isNull() & (F.lit(i) < d), coordinate(F.col("value"), i))
-        for i, name in enumerate(coordinate_names(width))
-    }
-    return out.withColumns(coords)
+    names = coordinate_names(max_dims(topics))
+    cols = list(messages.columns)
+    ints = F.col("_ints")
+    staged = messages.withColumn("_ints", point_tokens(F.col("value")).try_cast("array<int>"))
+    reason = (F.when(F.col("value").isNull(), F.lit("null"))
+              .when(F.size(ints) != F.coalesce(d, F.lit(-1)), F.lit("arity"))
+              .when(~_shape_test(topics), F.lit("token"))
+              .when(F.size(F.array_compact(ints)) != d, F.lit("range")))
+    staged = staged.withColumn("reason", reason)
+    coords = {n: F.when(F.col("reason").isNull() & (F.lit(i) < d), F.get(ints, i).cast("bigint"))
+              for i, n in enumerate(names)}
+    return staged.withColumns(coords).select(*cols, "reason", *names)
 
 
 def valid_points(messages: DataFrame, spec: TopicSpec, extra: Sequence[str] = ()) -> DataFrame:

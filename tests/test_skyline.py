@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pareto.operators.dominance import filter_dominated
 from pareto.operators.skyline import (
     cell_skyline,
+    local_layers,
     local_skyline,
     merge_global,
     skyline,
+    skyline_layers,
     skyline_rows,
 )
 
@@ -154,3 +156,34 @@ def test_plan_keeps_cells_in_generated_code(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert not math.isnan(0.0)
+
+
+def brute_layers(points) -> dict:
+    remaining = set(map(tuple, points))
+    out, layer = {}, 1
+    while remaining:
+        top = skyline_of(remaining)
+        out.update({p: layer for p in top})
+        remaining -= top
+        layer += 1
+    return out
+
+
+@pytest.mark.parametrize("depth,limit", [(1, 100_000), (3, 100_000), (8, 100_000), (4, 40), (2, 7)])
+def test_skyline_layers_peel_several_layers_per_pass(spark, depth, limit):
+    rnd = random.Random(depth * 31 + limit)
+    pts = [tuple(rnd.randint(0, 12) for _ in range(3)) for _ in range(600)]
+    pts += [(-1, 20, 20), (20, -1, 20), (5, 5, 5), (5, 5, 5)]
+    df, names = frame(spark, pts)
+    got = {tuple(r[n] for n in names): r.layer
+           for r in skyline_layers(df, names, broadcast_limit=limit, depth=depth).collect()}
+    assert got == brute_layers(pts)
+
+
+def test_local_layers_hold_the_first_global_layers(spark):
+    rnd = random.Random(5)
+    pts = list({tuple(rnd.randint(0, 30) for _ in range(2)) for _ in range(800)})
+    df, names = frame(spark, pts)
+    cand = collected(local_layers(df, names, 3, chunk_rows=50), names)
+    want = {p for p, layer in brute_layers(pts).items() if layer <= 3}
+    assert want <= cand <= set(pts)
