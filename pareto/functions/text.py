@@ -28,7 +28,7 @@ def point_tokens(value: Column) -> Column:
 
 
 def record_pattern(dims: int) -> str:
-    """A whole valid record of ``dims`` coordinates: signed decimal tokens
+    r"""A whole valid record of ``dims`` coordinates: signed decimal tokens
     separated by single spaces, then any trailing spaces.  ``\A`` and ``\z``
     anchor at the very ends of the text; ``$`` would also accept a trailing
     carriage return."""

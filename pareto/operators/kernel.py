@@ -124,6 +124,79 @@ def skyline_index(cols) -> np.ndarray:
     return uniq[order[_skyline_sorted(sub)]]
 
 
+def skyline_index_by(codes, cols, block: int = 1024) -> np.ndarray:
+    """Row indices of the skyline of every group, one per distinct point of
+    a group; ``codes`` holds an integer group code per row.
+
+    All groups are handled in one sort: by group, then by a linear extension
+    of dominance (the sum of per-axis dense ranks over all rows is one within
+    every group), then by the coordinates.  The block-wise sort-filter pass
+    compares only rows of the same group, so many small groups cost a few
+    vectorised passes rather than one call each.
+    """
+    n = len(codes)
+    if n == 0 or not cols:
+        return np.zeros(0, dtype=np.int64)
+    codes = np.asarray(codes)
+    d = len(cols)
+    if d == 2:
+        order = np.lexsort((cols[1], cols[0], codes))
+    else:
+        score = np.zeros(n, dtype=np.int64)
+        for c in cols:
+            score += np.unique(c, return_inverse=True)[1].astype(np.int64)
+        order = np.lexsort(tuple(reversed(cols)) + (score, codes))
+    g = codes[order]
+    pts = [c[order] for c in cols]
+    new = np.zeros(n, dtype=bool)
+    new[0] = True
+    new[1:] = g[1:] != g[:-1]
+    first_of_group = new.copy()
+    for c in pts:
+        new[1:] |= c[1:] != c[:-1]
+    order, g, first_of_group = order[new], g[new], first_of_group[new]
+    pts = [c[new] for c in pts]
+    if d == 1:
+        # Sorted by group then value: the group's first row is its minimum.
+        return order[first_of_group]
+    if d == 2:
+        # Within a group in lexicographic order, keep a point when its second
+        # coordinate beats every earlier one of the group.
+        y = pd.Series(pts[1])
+        prior = y.groupby(g).cummin().shift(1).to_numpy()
+        keep = first_of_group | (pts[1] < prior)
+        return order[keep]
+    m = len(order)
+    survivors = np.zeros(0, dtype=np.int64)
+    for lo in range(0, m, block):
+        hi = min(m, lo + block)
+        pos = np.arange(lo, hi)
+        gb = g[lo:hi]
+        alive = np.ones(hi - lo, dtype=bool)
+        if len(survivors):
+            # Only the group that continues from the previous block has
+            # earlier survivors; they are the tail of the survivor list.
+            start = int(np.searchsorted(g[survivors], gb[0], side="left"))
+            front = survivors[start:]
+            if len(front):
+                rows = np.flatnonzero(gb == gb[0])
+                hit = _weakly_dominated([c[front] for c in pts], [c[pos[rows]] for c in pts])
+                alive[rows[hit]] = False
+        ap = pos[alive]
+        if len(ap) > 1:
+            cand = [c[ap] for c in pts]
+            mat = cand[0][:, None] <= cand[0][None, :]
+            for c in cand[1:]:
+                mat &= c[:, None] <= c[None, :]
+            ga = g[ap]
+            mat &= ga[:, None] == ga[None, :]
+            np.fill_diagonal(mat, False)
+            ap = ap[~mat.any(axis=0)]
+        if len(ap):
+            survivors = np.concatenate([survivors, ap])
+    return order[survivors]
+
+
 def peel_layers(cols, depth: int):
     """The first ``depth`` skyline layers of the given points.
 

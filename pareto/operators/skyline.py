@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from ..functions.cells import cell_of, cell_count
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from .kernel import dominance_any, peel_layers, skyline_index
+from .kernel import dominance_any, peel_layers, skyline_index, skyline_index_by
 
 CHUNK_ROWS = 200_000
 BROADCAST_LIMIT = 100_000
@@ -79,17 +79,7 @@ def _reduce_table(tbl: pa.Table, dims: Sequence[str], keys: Sequence[str]) -> pa
     if not keys:
         return tbl.take(pa.array(skyline_index(cols)))
     codes = tbl.select(list(keys)).to_pandas().groupby(list(keys), dropna=False, sort=False).ngroup().to_numpy()
-    order = np.argsort(codes, kind="stable")
-    sorted_codes = codes[order]
-    starts = np.flatnonzero(np.r_[True, sorted_codes[1:] != sorted_codes[:-1]])
-    ends = np.r_[starts[1:], len(order)]
-    keep = [order[starts[(ends - starts) == 1]]]
-    for s, e in zip(starts, ends):
-        if e - s > 1:
-            members = order[s:e]
-            keep.append(members[skyline_index([c[members] for c in cols])])
-    idx = np.concatenate(keep) if keep else np.zeros(0, dtype=np.int64)
-    return tbl.take(pa.array(idx))
+    return tbl.take(pa.array(skyline_index_by(codes, cols)))
 
 
 def local_skyline(df: DataFrame, dims: Sequence[str], keys: Sequence[str] = (),
@@ -249,11 +239,70 @@ def merge_global(candidates: DataFrame, dims: Sequence[str],
     return out
 
 
-def merge_keyed(candidates: DataFrame, dims: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Exact per-key skyline of a candidate set (null keys form a group)."""
-    names = list(keys) + list(dims)
+KEY_BLOCK_ROWS = 50_000
+
+
+def _hashable(df: DataFrame, dims: Sequence[str]) -> list[Column]:
+    """Dimension columns for hashing, with -0.0 folded into 0.0 so equal
+    points always hash alike."""
+    types = dict(df.dtypes)
+    out = []
+    for d in dims:
+        c = F.col(d)
+        if types[d] in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(types[d])).otherwise(c)
+        out.append(c)
+    return out
+
+
+def merge_keyed(candidates: DataFrame, dims: Sequence[str], keys: Sequence[str],
+                block_rows: int = KEY_BLOCK_ROWS) -> DataFrame:
+    """Exact per-key skyline of a candidate set (null keys form a group).
+
+    A key with ``n`` candidates is split by a hash of the point into
+    ``ceil(n / block_rows)`` blocks.  Every pair (probe block, build block)
+    of a key is one ``cogroup`` task: the probe block's own skyline, less
+    what the build block's skyline dominates (the pair of a block with
+    itself has no build side).  A point is on the key's skyline when it
+    survives every pair, so no task holds more than two blocks however many
+    points one key has, and nothing is compared as rows in the JVM.
+    """
+    dims = list(dims)
+    keys = list(keys)
+    names = keys + dims
+    spark = candidates.sparkSession
+    ship_package(spark)
     c = candidates.select(*names)
-    return drop_dominated(c, c, dims, keys).distinct()
+    sizes = c.groupBy(*[F.col(k).alias(_B + k) for k in keys]).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nb"))
+    blocked = c.join(sizes, keys_match("", _B, keys), "inner").select(*names, "_nb")
+    blocked = blocked.withColumn("_blk", F.pmod(F.xxhash64(*_hashable(c, dims)), F.col("_nb")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    probe = blocked.select(*names, "_nb", F.col("_blk").alias("_pb"), every.alias("_bb"))
+    # The build side gets its own column names: a cogroup of two frames
+    # from one lineage must not share attributes.
+    build = (blocked.where(F.col("_nb") > 1)
+             .select(*[F.col(n).alias(_B + n) for n in names], every.alias(_B + "_pb"),
+                     F.col("_blk").alias(_B + "_bb"))
+             .where(F.col(_B + "_pb") != F.col(_B + "_bb")))
+    out_schema = T.StructType([probe.schema[n] for n in names] + [probe.schema["_nb"]])
+
+    def pair(probe_tbl: pa.Table, build_tbl: pa.Table) -> pa.Table:
+        if probe_tbl.num_rows == 0:
+            return pa.Table.from_pylist([], schema=pa.schema([probe_tbl.schema.field(n) for n in names + ["_nb"]]))
+        pcols = [_arrow_column(probe_tbl, d) for d in dims]
+        sky = skyline_index(pcols)
+        if build_tbl.num_rows:
+            bcols = [_arrow_column(build_tbl, _B + d) for d in dims]
+            bsky = skyline_index(bcols)
+            hit = dominance_any([b[bsky] for b in bcols], [p[sky] for p in pcols])
+            sky = sky[~hit]
+        return probe_tbl.select(names + ["_nb"]).take(pa.array(sky))
+
+    group = keys + ["_pb", "_bb"]
+    partial = probe.groupBy(*group).cogroup(build.groupBy(*[_B + g for g in group])).applyInArrow(pair, out_schema)
+    passed = partial.groupBy(*names, "_nb").agg(F.count(F.lit(1)).alias("_n"))
+    return passed.where(F.col("_n") == F.col("_nb")).select(*names)
 
 
 def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy: str | None = None,

@@ -85,3 +85,19 @@ def test_distinct_index_orders_lexicographically():
     cols = columns([(2, 1), (1, 5), (2, 1), (1, 2)], 2)
     idx = kernel.distinct_index(cols)
     assert [(int(cols[0][i]), int(cols[1][i])) for i in idx] == [(1, 2), (1, 5), (2, 1)]
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.integers(min_value=1, max_value=4).flatmap(
+    lambda d: st.tuples(st.just(d), st.lists(st.tuples(st.integers(0, 3), st.tuples(*[coord] * d)),
+                                             min_size=0, max_size=80))),
+       st.sampled_from([2, 5, 1024]))
+def test_grouped_skyline_matches_brute_force_per_group(case, block):
+    d, rows = case
+    codes = np.array([g for g, _ in rows], dtype=np.int64)
+    cols = columns([p for _, p in rows], d)
+    idx = kernel.skyline_index_by(codes, cols, block=block)
+    got = [(int(codes[i]), tuple(int(c[i]) for c in cols)) for i in idx]
+    assert len(got) == len(set(got)), "one row per distinct point of a group"
+    want = {(g, p) for g in {g for g, _ in rows} for p in skyline_of([p for h, p in rows if h == g])}
+    assert set(got) == want

@@ -15,6 +15,7 @@ from pareto.operators.skyline import (
     local_layers,
     local_skyline,
     merge_global,
+    merge_keyed,
     skyline,
     skyline_layers,
     skyline_rows,
@@ -187,3 +188,16 @@ def test_local_layers_hold_the_first_global_layers(spark):
     cand = collected(local_layers(df, names, 3, chunk_rows=50), names)
     want = {p for p, layer in brute_layers(pts).items() if layer <= 3}
     assert want <= cand <= set(pts)
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 50_000])
+def test_merge_keyed_in_blocks_with_a_hot_key(spark, block_rows):
+    rnd = random.Random(block_rows)
+    # One key holds most rows; a null key and a one-row key are odd cases.
+    rows = [("hot", rnd.randint(0, 30), rnd.randint(0, 30), rnd.randint(0, 30)) for _ in range(500)]
+    rows += [(rnd.choice(["a", None]), rnd.randint(0, 9), rnd.randint(0, 9), rnd.randint(0, 9)) for _ in range(100)]
+    rows += [("solo", 1, 2, 3), ("hot", 0, 30, 30), ("hot", 0, 30, 30)]
+    df = spark.createDataFrame(rows, "k string, x0 int, x1 int, x2 int").repartition(4)
+    names = ["x0", "x1", "x2"]
+    got = {(r.k, (r.x0, r.x1, r.x2)) for r in merge_keyed(df, names, ["k"], block_rows=block_rows).collect()}
+    assert got == skyline_by_key([(k, p) for k, *p in rows])
