@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..session import materialize, ship_package
 from . import kernel
-from .skyline import BROADCAST_LIMIT, _order_key, complete_points, drop_dominated, order_bound, skyline
+from .skyline import BROADCAST_LIMIT, _order_value, complete_points, drop_dominated, prefix_chunk, skyline
 
 PROBE_CHUNK = 200_000
 
@@ -39,16 +39,18 @@ def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
     n = sky_b.count()
     if n <= broadcast_limit:
         return drop_dominated(a, sky_b, dims, broadcast_b=True)
-    keyed = sky_b.withColumn("_k", _order_key(dims))
     out = a
-    lo = None
-    while True:
-        part = keyed if lo is None else keyed.where(F.col("_k") > lo)
-        chunk = materialize(part.orderBy("_k").limit(broadcast_limit))
-        if chunk.count() == 0:
-            return out
-        lo = order_bound(keyed, chunk.agg(F.max("_k")).collect()[0][0])
-        out = materialize(drop_dominated(out, chunk.drop("_k"), dims, broadcast_b=True))
+    rest = sky_b
+    while n > 0:
+        if n <= broadcast_limit:
+            return drop_dominated(out, rest, dims, broadcast_b=True)
+        keyed = rest.withColumn("_s", _order_value(rest, dims))
+        inside = prefix_chunk(keyed, dims, n, broadcast_limit)
+        chunk = materialize(keyed.where(inside).select(*dims))
+        out = materialize(drop_dominated(out, chunk, dims, broadcast_b=True))
+        rest = materialize(keyed.where(~inside).select(*dims))
+        n = rest.count()
+    return out
 
 
 def kernel_column(tbl: pa.Table, name: str) -> np.ndarray:

@@ -201,3 +201,14 @@ def test_merge_keyed_in_blocks_with_a_hot_key(spark, block_rows):
     names = ["x0", "x1", "x2"]
     got = {(r.k, (r.x0, r.x1, r.x2)) for r in merge_keyed(df, names, ["k"], block_rows=block_rows).collect()}
     assert got == skyline_by_key([(k, p) for k, *p in rows])
+
+
+@pytest.mark.parametrize("limit", [1, 5, 64])
+def test_merge_global_through_ties_of_the_order(spark, limit):
+    # Many points share one coordinate sum, and some share the first
+    # coordinate too, so chunks must split inside ties.
+    pts = [(x, 40 - x, z) for x in range(41) for z in (0, 1)] + [(5, 35, 0), (3, 40, 0), (50, 50, 50)]
+    df, names = frame(spark, pts)
+    assert collected(merge_global(df, names, broadcast_limit=limit), names) == skyline_of(pts)
+    fl = spark.createDataFrame([tuple(float(v) for v in p) for p in pts], names)
+    assert collected(merge_global(fl, names, broadcast_limit=limit), names) == skyline_of(pts)
