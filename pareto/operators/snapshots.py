@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from .dominance import dominance_stat, keyed_min_dominator
+from .dominance import dominance_stat, filter_dominated, keyed_min_dominator
 from .skyline import _renamed, skyline
 
 MARK_LIMIT = 1_000_000
@@ -155,9 +155,13 @@ def order_buckets(df: DataFrame, order: Column, buckets: int = 64, out_col: str
     probe = df.select(order.cast("double").alias("_o")).where(F.col("_o").isNotNull())
     qs = probe.approxQuantile("_o", [i / buckets for i in range(1, buckets)], 0.001)
     bounds = sorted(set(q for q in qs if q is not None))
-    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     o = order.cast("double")
-    return df.withColumn(out_col, F.size(F.filter(arr, lambda b: b < o)).cast("bigint"))
+    # The number of bounds below the value, as plain comparisons so the
+    # projection stays in generated code.
+    below = F.lit(0)
+    for b in bounds:
+        below = below + F.when(o > F.lit(float(b)), 1).otherwise(0)
+    return df.withColumn(out_col, below.cast("bigint"))
 
 
 def progressive_skyline(records: DataFrame, dims: Sequence[str], order: Sequence[str],
@@ -197,6 +201,9 @@ def progressive_skyline(records: DataFrame, dims: Sequence[str], order: Sequence
 
 
 def _drop_dominated_keyed(a: DataFrame, b: DataFrame, dims, by) -> DataFrame:
+    if not by:
+        # Without a key the frontier is broadcast only in counted chunks.
+        return filter_dominated(a, b, dims)
     names = [*by, *dims]
     rb = _renamed(b.select(*names), names, _B)
     cond = dominates_cols(_B, "", dims)

@@ -8,8 +8,8 @@ sets it before running.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -23,7 +23,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Operators that run NumPy kernels inside tasks call this first.  The
-    package is zipped once on the driver and added with ``addPyFile``, which
+    package is zipped in memory on the driver, written once under the
+    session's shared checkpoint folder, and added with ``addPyFile``, which
     Spark distributes to every executor, as ``--py-files`` would.
     """
     sc = spark.sparkContext
@@ -33,18 +34,32 @@ def ship_package(spark: SparkSession) -> None:
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
     name = os.path.basename(root)
-    folder = tempfile.mkdtemp(prefix="pareto-pyfiles-")
-    archive = os.path.join(folder, f"{name}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(root):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
+    target = f"{scratch_path(spark, 'pyfiles')}/{name}.zip"
+    _write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
+def _write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
+    """Write ``data`` to ``uri`` through the cluster's Hadoop file system, so
+    any scheme the cluster reads (shared disk, HDFS, object stores) works."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     sc = spark.sparkContext
