@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -296,17 +297,68 @@ def _hashable(df: DataFrame, dims: Sequence[str]) -> list[Column]:
     return out
 
 
+def sorted_key_skyline(df: DataFrame, dims: Sequence[str], keys: Sequence[str],
+                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Exact per-key skyline of ``df`` when every key's rows sit in one
+    partition, sorted by key, and no key has more than a bounded number of
+    rows.  Batches are gathered into chunks of about ``chunk_rows`` rows; the
+    key running on at a chunk's end is carried into the next chunk, so each
+    key is reduced whole by one vectorised kernel call per chunk."""
+    dims = list(dims)
+    keys = list(keys)
+    ship_package(df.sparkSession)
+    sub = df.select(*keys, *dims)
+
+    def tail_start(tbl: pa.Table) -> int:
+        """Index where the last key's rows begin (rows are sorted by key)."""
+        same = np.ones(tbl.num_rows, dtype=bool)
+        for k in keys:
+            col = tbl.column(k)
+            last = col[tbl.num_rows - 1]
+            if last.is_valid:
+                eq = pc.fill_null(pc.equal(col, last), False)
+            else:
+                eq = pc.is_null(col)
+            same &= eq.to_numpy(zero_copy_only=False)
+        breaks = np.flatnonzero(~same)
+        return int(breaks[-1]) + 1 if len(breaks) else 0
+
+    def run(batches):
+        buf, rows, schema = [], 0, None
+        for b in batches:
+            schema = b.schema
+            if b.num_rows == 0:
+                continue
+            buf.append(b)
+            rows += b.num_rows
+            if rows >= chunk_rows:
+                tbl = pa.Table.from_batches(buf, schema=schema)
+                cut = tail_start(tbl)
+                if cut > 0:
+                    yield from _reduce_table(tbl.slice(0, cut), dims, keys).to_batches()
+                    tbl = tbl.slice(cut)
+                buf, rows = tbl.to_batches(), tbl.num_rows
+        if buf:
+            yield from _reduce_table(pa.Table.from_batches(buf, schema=schema), dims, keys).to_batches()
+
+    return sub.mapInArrow(run, sub.schema)
+
+
 def merge_keyed(candidates: DataFrame, dims: Sequence[str], keys: Sequence[str],
                 block_rows: int = KEY_BLOCK_ROWS) -> DataFrame:
     """Exact per-key skyline of a candidate set (null keys form a group).
 
-    A key with ``n`` candidates is split by a hash of the point into
+    Keys are counted first.  A key with at most ``block_rows`` candidates is
+    reduced whole: candidates are shuffled by key, sorted within partitions,
+    and reduced by one vectorised kernel call per chunk of many keys.
+
+    A larger key is split by a hash of the point into
     ``ceil(n / block_rows)`` blocks.  Every pair (probe block, build block)
-    of a key is one ``cogroup`` task: the probe block's own skyline, less
-    what the build block's skyline dominates (the pair of a block with
-    itself has no build side).  A point is on the key's skyline when it
-    survives every pair, so no task holds more than two blocks however many
-    points one key has, and nothing is compared as rows in the JVM.
+    of such a key is one ``cogroup`` task: the probe block's own skyline, less
+    what the build block's skyline dominates (the pair of a block with itself
+    has no build side).  A point is on the key's skyline when it survives
+    every pair, so no task holds more than two blocks however many points
+    one key has.
     """
     dims = list(dims)
     keys = list(keys)
@@ -316,15 +368,17 @@ def merge_keyed(candidates: DataFrame, dims: Sequence[str], keys: Sequence[str],
     c = candidates.select(*names)
     sizes = c.groupBy(*[F.col(k).alias(_B + k) for k in keys]).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nb"))
-    blocked = c.join(sizes, keys_match("", _B, keys), "inner").select(*names, "_nb")
-    blocked = blocked.withColumn("_blk", F.pmod(F.xxhash64(*_hashable(c, dims)), F.col("_nb")).cast("int"))
+    blocked = materialize(c.join(sizes, keys_match("", _B, keys), "inner").select(*names, "_nb"))
+    small = blocked.where(F.col("_nb") == 1).select(*names)
+    small = sorted_key_skyline(small.repartition(*keys).sortWithinPartitions(*keys), dims, keys)
+    large = blocked.where(F.col("_nb") > 1)
+    large = large.withColumn("_blk", F.pmod(F.xxhash64(*_hashable(c, dims)), F.col("_nb")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    probe = blocked.select(*names, "_nb", F.col("_blk").alias("_pb"), every.alias("_bb"))
+    probe = large.select(*names, "_nb", F.col("_blk").alias("_pb"), every.alias("_bb"))
     # The build side gets its own column names: a cogroup of two frames
     # from one lineage must not share attributes.
-    build = (blocked.where(F.col("_nb") > 1)
-             .select(*[F.col(n).alias(_B + n) for n in names], every.alias(_B + "_pb"),
-                     F.col("_blk").alias(_B + "_bb"))
+    build = (large.select(*[F.col(n).alias(_B + n) for n in names], every.alias(_B + "_pb"),
+                          F.col("_blk").alias(_B + "_bb"))
              .where(F.col(_B + "_pb") != F.col(_B + "_bb")))
     out_schema = T.StructType([probe.schema[n] for n in names] + [probe.schema["_nb"]])
 
@@ -343,7 +397,7 @@ def merge_keyed(candidates: DataFrame, dims: Sequence[str], keys: Sequence[str],
     group = keys + ["_pb", "_bb"]
     partial = probe.groupBy(*group).cogroup(build.groupBy(*[_B + g for g in group])).applyInArrow(pair, out_schema)
     passed = partial.groupBy(*names, "_nb").agg(F.count(F.lit(1)).alias("_n"))
-    return passed.where(F.col("_n") == F.col("_nb")).select(*names)
+    return small.unionByName(passed.where(F.col("_n") == F.col("_nb")).select(*names))
 
 
 def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy: str | None = None,

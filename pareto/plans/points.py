@@ -18,7 +18,7 @@ from ..operators.dominance import distinct_points as collapse_points
 from ..operators.dominance import filter_dominated
 from ..operators.partition import grid_prune as prune_grid
 from ..operators.skyline import local_skyline, merge_global, skyline
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.records import (
     RECORD_KEY,
     dedup_records,
@@ -228,8 +228,9 @@ def cell_load_profile(spark: SparkSession, base_dir: str, splits: int = 4) -> Da
 
 def strategy_cost_profile(spark: SparkSession, base_dir: str, split_values=(2, 4, 8)) -> DataFrame:
     """For every strategy and split count: occupied cells, the fullest cell,
-    merge candidates (sum of per-cell skyline sizes) and the skyline size."""
-    pts = _distinct_d4(spark, base_dir)
+    merge candidates (sum of per-cell skyline sizes) and the skyline size.
+    The distinct points feed three aggregations, so they are computed once."""
+    pts = materialize(_distinct_d4(spark, base_dir))
     xs = [F.col(c) for c in X4]
     combos = [F.struct(F.lit(s).alias("strategy"), F.lit(p).alias("p"),
                        cell_of(s, xs, p, D4.max_value).alias("cell"))

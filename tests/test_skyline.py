@@ -19,6 +19,7 @@ from pareto.operators.skyline import (
     skyline,
     skyline_layers,
     skyline_rows,
+    sorted_key_skyline,
 )
 
 # Sample inputs with their skylines, and inputs on which a careless
@@ -212,3 +213,14 @@ def test_merge_global_through_ties_of_the_order(spark, limit):
     assert collected(merge_global(df, names, broadcast_limit=limit), names) == skyline_of(pts)
     fl = spark.createDataFrame([tuple(float(v) for v in p) for p in pts], names)
     assert collected(merge_global(fl, names, broadcast_limit=limit), names) == skyline_of(pts)
+
+
+def test_sorted_key_skyline_carries_keys_across_chunks(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.randint(0, 20), rnd.randint(0, 20), rnd.randint(0, 20))
+            for _ in range(700)]
+    df = spark.createDataFrame(rows, "k string, x0 int, x1 int, x2 int")
+    names = ["x0", "x1", "x2"]
+    ordered = df.repartition(2, "k").sortWithinPartitions("k")
+    got = {(r.k, (r.x0, r.x1, r.x2)) for r in sorted_key_skyline(ordered, names, ["k"], chunk_rows=37).collect()}
+    assert got == skyline_by_key([(k, p) for k, *p in rows])
