@@ -76,10 +76,14 @@ def parse_records(messages: DataFrame, topics: Sequence[TopicSpec] = SERVICE_TOP
     cols = list(messages.columns)
     ints = F.col("_ints")
     staged = messages.withColumn("_ints", point_tokens(F.col("value")).try_cast("array<int>"))
+    # A token outside 32 bits became null; coordinates past d are not checked.
+    in_range = F.lit(True)
+    for i in range(len(names)):
+        in_range = in_range & ((F.lit(i) >= d) | F.get(ints, i).isNotNull())
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.size(ints) != F.coalesce(d, F.lit(-1)), F.lit("arity"))
               .when(~_shape_test(topics), F.lit("token"))
-              .when(F.size(F.array_compact(ints)) != d, F.lit("range")))
+              .when(~in_range, F.lit("range")))
     staged = staged.withColumn("reason", reason)
     coords = {n: F.when(F.col("reason").isNull() & (F.lit(i) < d), F.get(ints, i).cast("bigint"))
               for i, n in enumerate(names)}
