@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,19 +179,22 @@ def keyed_min_dominator(points: DataFrame, dims: Sequence[str], by: Sequence[str
     schema = T.StructType([probe.schema[c] for c in [*by, *dims, value]]
                           + [T.StructField(out_col, T.LongType(), True)])
 
-    def pair(probe_pdf: pd.DataFrame, build_pdf: pd.DataFrame) -> pd.DataFrame:
-        out = probe_pdf[[*by, *dims, value]].copy()
-        if len(out) == 0:
-            out[out_col] = pd.Series([], dtype="Int64")
-            return out
-        pcols = [probe_pdf[d].to_numpy() for d in dims]
-        bcols = [build_pdf[d].to_numpy() for d in dims]
-        got = kernel.dominance_min(bcols, pcols, build_pdf[value].to_numpy(dtype=np.int64))
-        out[out_col] = pd.array(list(got), dtype="Int64")
-        return out
+    out_names = [*by, *dims, value]
+
+    def pair(probe_tbl: pa.Table, build_tbl: pa.Table) -> pa.Table:
+        # Arrow end to end: integer keys with nulls keep their exact values.
+        out = probe_tbl.select(out_names)
+        if out.num_rows == 0:
+            return out.append_column(out_col, pa.array([], pa.int64()))
+        pcols = [kernel_column(probe_tbl, d) for d in dims]
+        if build_tbl.num_rows == 0:
+            return out.append_column(out_col, pa.nulls(out.num_rows, pa.int64()))
+        bcols = [kernel_column(build_tbl, d) for d in dims]
+        got = kernel.dominance_min(bcols, pcols, build_tbl.column(value).to_numpy().astype(np.int64))
+        return out.append_column(out_col, pa.array(list(got), pa.int64()))
 
     keys = [*by, "_pb", "_bb"]
-    partial = probe.groupBy(*keys).cogroup(build.groupBy(*keys)).applyInPandas(pair, schema)
+    partial = probe.groupBy(*keys).cogroup(build.groupBy(*keys)).applyInArrow(pair, schema)
     return partial.groupBy(*by, *dims, value).agg(F.min(out_col).alias(out_col))
 
 
