@@ -28,11 +28,12 @@ REQUEST_SCHEMA = T.StructType([f for f in RECORD_SCHEMA.fields if f.name != "eve
 
 def read_record_stream(spark: SparkSession, folder: str, file_pattern: str, schema: T.StructType = RECORD_SCHEMA,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files in ``folder`` whose names match ``file_pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    """Stream the Parquet files in ``folder`` whose names match ``file_pattern``,
+    and the files of folders with such names, as Spark writes tables."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topics: str, max_offsets_per_trigger: int | None = None
@@ -54,27 +55,22 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: str, max_offset
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
 
 
-def distinct_records(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop replayed copies of records.
+def point_stream(records: DataFrame, topic: str) -> DataFrame:
+    """The raw records of one point topic, replayed copies included.
 
-    Copies are identical, ingest time included, so de-duplicating within an
-    ingest-time watermark keeps state bounded by ``delay`` instead of growing
-    with the whole log.
+    Nothing is dropped for its age, as a lagging partition may deliver hours
+    late.  Skylines are the same with copies; jobs that publish records remove
+    copies from what they have written, without state that grows with the log.
     """
-    return stream.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(
-        ["topic", "kafka_partition", "kafka_offset"])
-
-
-def point_stream(records: DataFrame, topic: str) -> DataFrame:
-    """The raw records of one point topic, replays removed."""
-    rows = distinct_records(records.where(F.col("topic") == topic))
-    return rows.select("kafka_partition", "kafka_offset", "ingest_ts", "event_ts", "msg_key", "value")
+    return records.where(F.col("topic") == topic).select(
+        "kafka_partition", "kafka_offset", "ingest_ts", "event_ts", "msg_key", "value")
 
 
 def request_stream(records: DataFrame, topic: str) -> DataFrame:
     """Snapshot requests of one trigger topic: partition, offset, time.  The
-    message text carries no meaning and is dropped."""
-    rows = distinct_records(records.where(F.col("topic") == topic))
+    message text carries no meaning and is dropped.  Each request comes once;
+    the state for this holds one key per request, and requests are few."""
+    rows = records.where(F.col("topic") == topic).dropDuplicates(["kafka_partition", "kafka_offset"])
     return rows.select(F.col("kafka_partition").alias("request_partition"),
                        F.col("kafka_offset").alias("request_offset"),
                        F.col("ingest_ts").alias("request_ts"))

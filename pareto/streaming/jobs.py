@@ -26,7 +26,6 @@ from ..sources.records import parse_records, valid_points
 from ..sources.streams import (
     RECORD_SCHEMA,
     REQUEST_SCHEMA,
-    distinct_records,
     point_stream,
     read_record_stream,
     request_stream,
@@ -70,13 +69,9 @@ def _run_batches(stream: DataFrame, out: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def _published_records(spark: SparkSession, out: str) -> DataFrame:
+    """The records that a job has written, without replayed copies."""
+    return spark.read.parquet(out).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 # ------------------------------------------------------------- sources
@@ -87,7 +82,7 @@ def point_stream_source(spark: SparkSession, base_dir: str, work_dir: str | None
     record once; read positions are checkpointed."""
     work = _work(spark, "point-source", work_dir)
     _run_to_sink(point_stream(_records(spark, base_dir), spec.name), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(
+    return _published_records(spark, f"{work}/out").select(
         "kafka_partition", "kafka_offset", "ingest_ts", "event_ts", "msg_key", "value")
 
 
@@ -169,7 +164,7 @@ def snapshot_output_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------- stateful jobs
 
 def _valid_point_stream(spark, base_dir, spec: TopicSpec = D4, max_files=None) -> DataFrame:
-    recs = distinct_records(_records(spark, base_dir, max_files).where(F.col("topic") == spec.name))
+    recs = _records(spark, base_dir, max_files).where(F.col("topic") == spec.name)
     parsed = parse_records(recs, (spec,))
     return parsed.where(F.col("reason").isNull()).select(
         "msg_key", "kafka_partition", "kafka_offset", "ingest_ts", *spec.columns)
@@ -190,7 +185,7 @@ def progressive_skyline_stream(spark: SparkSession, base_dir: str, work_dir: str
     q = job.start(_valid_point_stream(spark, base_dir, max_files=max_files_per_trigger), f"{work}/checkpoint",
                   available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out").select("kafka_partition", "kafka_offset", "ingest_ts", *dims)
+    return _published_records(spark, f"{work}/out").select("kafka_partition", "kafka_offset", "ingest_ts", *dims)
 
 
 def progressive_skyline_per_source_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -201,7 +196,7 @@ def progressive_skyline_per_source_stream(spark: SparkSession, base_dir: str, wo
     pts = _valid_point_stream(spark, base_dir, max_files=max_files_per_trigger).where(F.col("msg_key").isNotNull())
     out = progressive_skyline_by_key(pts, dims, ["msg_key"], ["ingest_ts", "kafka_partition", "kafka_offset"])
     _run_batches(out, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(
+    return _published_records(spark, f"{work}/out").select(
         "msg_key", "kafka_partition", "kafka_offset", "ingest_ts", *dims)
 
 
@@ -220,11 +215,8 @@ def offer_running_skyline_per_region_stream(spark: SparkSession, base_dir: str,
                                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Each region's offer skyline kept current while the catalog streams in."""
     work = _work(spark, "offers-by-region", work_dir)
-    schema = read_table(spark, base_dir, "service_offers").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", OFFER_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    offers = reader.parquet(base_dir).select(
+    files = f"{base_dir.rstrip('/')}/{OFFER_FILES}"
+    offers = read_record_stream(spark, base_dir, OFFER_FILES, spark.read.parquet(files).schema, max_files_per_trigger).select(
         "offer_id", normalized_region().alias("region"), *MEASURES)
     versions = running_skyline(offers, MEASURES, ["region"], payload="offer_id")
     _run_batches(versions, f"{work}/out", f"{work}/checkpoint")

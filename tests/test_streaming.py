@@ -18,6 +18,7 @@ from brute import dominates, skyline_by_key, skyline_of
 
 from pareto.plans.snapshots import request_epoch_snapshots, request_snapshots
 from pareto.streaming.jobs import (
+    point_stream_source,
     progressive_skyline_per_source_stream,
     running_skyline_per_source_stream,
     triggered_skyline_stream,
@@ -150,3 +151,21 @@ def test_keyed_streams_across_batches(spark, scratch):
         if not any(dominates(q, p) for q in earlier):
             want.append((r["msg_key"], r["kafka_partition"], r["kafka_offset"]))
     assert got == sorted(want)
+
+
+def test_tables_stored_as_folders_are_read_whole(spark, scratch):
+    points, requests = make_records()
+    write_tables(f"{scratch}/tables", points, requests)
+    write_steps(f"{scratch}/files", points, requests, range(STEPS))
+    for job in (point_stream_source, triggered_skyline_stream, running_skyline_per_source_stream):
+        rows = [sorted(map(repr, job(spark, f"{scratch}/{layout}").collect())) for layout in ("tables", "files")]
+        assert rows[0] and rows[0] == rows[1]
+
+
+def test_records_that_arrive_hours_late_count(spark, scratch):
+    points, requests = make_records()
+    seen = {(r["kafka_partition"], r["kafka_offset"]) for _, r in points}
+    for step in (2, 0, 1):
+        write_steps(f"{scratch}/in", points, requests, [step])
+        found = point_stream_source(spark, f"{scratch}/in", f"{scratch}/work").collect()
+    assert len(found) == len(seen) and {(r.kafka_partition, r.kafka_offset) for r in found} == seen
