@@ -73,14 +73,24 @@ def _arrow_column(tbl: pa.Table, name: str) -> np.ndarray:
     return arr
 
 
+def _group_codes(tbl: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """One integer per row, equal for equal keys; a null is a key like any other.
+    Keys stay in Arrow: pandas would round large integers beside a null."""
+    codes = np.zeros(tbl.num_rows, np.int64)
+    for key in keys:
+        own = tbl.column(key).combine_chunks().dictionary_encode(null_encoding="encode")
+        codes = codes * len(own.dictionary) + own.indices.to_numpy(zero_copy_only=False)
+        codes = np.unique(codes, return_inverse=True)[1]
+    return codes
+
+
 def _reduce_table(tbl: pa.Table, dims: Sequence[str], keys: Sequence[str]) -> pa.Table:
     if tbl.num_rows <= 1:
         return tbl
     cols = [_arrow_column(tbl, d) for d in dims]
     if not keys:
         return tbl.take(pa.array(skyline_index(cols)))
-    codes = tbl.select(list(keys)).to_pandas().groupby(list(keys), dropna=False, sort=False).ngroup().to_numpy()
-    return tbl.take(pa.array(skyline_index_by(codes, cols)))
+    return tbl.take(pa.array(skyline_index_by(_group_codes(tbl, keys), cols)))
 
 
 def local_skyline(df: DataFrame, dims: Sequence[str], keys: Sequence[str] = (),

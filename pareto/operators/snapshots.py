@@ -60,7 +60,6 @@ def assign_epoch(df: DataFrame, time: Column, marks: DataFrame, out_col: str,
     sc = df.sparkSession.sparkContext
     mcol = marks.columns[0]
     m = marks.select(F.col(mcol).cast("bigint").alias("_m")).where(F.col("_m").isNotNull()).distinct()
-    m = materialize(m)
     chunks = []
     last = None
     while True:
@@ -119,9 +118,11 @@ def point_lifetimes(points: DataFrame, dims: Sequence[str], epoch_col: str,
     """
     dims = list(dims)
     by = list(by)
-    first = points.where(F.col(epoch_col).isNotNull()).groupBy(*by, *dims).agg(
-        F.min(epoch_col).cast("bigint").alias("_e"))
-    u = materialize(skyline(first, dims, by=[*by, "_e"], **skyline_options))
+    seen = points.where(F.col(epoch_col).isNotNull()).select(*by, *dims, F.col(epoch_col).cast("bigint").alias("_e"))
+    # Each partition drops what loses within its epoch before anything is shuffled.  A later
+    # copy of a point that lost earlier goes below: its dominator is older than the copy.
+    best = skyline(seen, dims, by=[*by, "_e"], **skyline_options)
+    u = materialize(best.groupBy(*by, *dims).agg(F.min("_e").alias("_e")))
     if by:
         withd = keyed_min_dominator(u, dims, by, "_e", "_d")
     else:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..functions.text import render_point
 from ..operators.skyline import skyline
 from ..plans.offers import MEASURES, normalized_region
+from ..plans.snapshots import REQUEST_COLUMNS
 from ..session import scratch_path
 from ..sources.records import parse_records, valid_points
 from ..sources.streams import (
@@ -100,31 +101,32 @@ def triggered_skyline_stream(spark: SparkSession, base_dir: str, strategy: str =
                              cumulative: bool = True, work_dir: str | None = None, spec: TopicSpec = D4,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The service job: answer every snapshot request of ``spec`` with the
-    skyline of the points it sees (all so far, or since the last request)."""
+    skyline of the points it sees (all so far, or since the last request).
+    Each row also has its text record, ``msg_key`` and ``value``."""
     work = _work(spark, f"triggered-{strategy}", work_dir)
     job = TriggeredSkylineJob(spark, spec, f"{work}/out", f"{work}/state", f"{work}/quarantine",
                               cumulative=cumulative, strategy=strategy, splits=splits, max_value=spec.max_value)
     q = job.start(_records(spark, base_dir, max_files_per_trigger), _requests(spark, base_dir, max_files_per_trigger),
                   f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
-    return job.published().select("request_partition", "request_offset", "request_ts", *spec.columns)
+    return job.published().select(*REQUEST_COLUMNS, *spec.columns, "msg_key", "value")
 
 
 def triggered_skyline_angle_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return triggered_skyline_stream(spark, base_dir, "angle", 2)
+    return triggered_skyline_stream(spark, base_dir, "angle", 2).drop("msg_key", "value")
 
 
 def triggered_skyline_grid_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return triggered_skyline_stream(spark, base_dir, "grid", 4)
+    return triggered_skyline_stream(spark, base_dir, "grid", 4).drop("msg_key", "value")
 
 
 def triggered_skyline_dim_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return triggered_skyline_stream(spark, base_dir, "dim", 8)
+    return triggered_skyline_stream(spark, base_dir, "dim", 8).drop("msg_key", "value")
 
 
 def epoch_skyline_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-epoch snapshots: the frontier is cleared after every request."""
-    return triggered_skyline_stream(spark, base_dir, "angle", 2, cumulative=False)
+    return triggered_skyline_stream(spark, base_dir, "angle", 2, cumulative=False).drop("msg_key", "value")
 
 
 def triggered_skyline_all_topics_stream(spark: SparkSession, base_dir: str, topics=SERVICE_TOPICS,
@@ -153,12 +155,9 @@ def triggered_skyline_all_topics_stream(spark: SparkSession, base_dir: str, topi
 
 
 def snapshot_output_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The published records of the service job: ``partition:offset`` keys
+    """The text records that the service job writes: ``partition:offset`` keys
     and ``[x0, ...]`` values."""
-    snaps = triggered_skyline_angle_stream(spark, base_dir)
-    return snaps.select(
-        F.concat_ws(":", F.col("request_partition").cast("string"), F.col("request_offset").cast("string"))
-        .alias("msg_key"), render_point([F.col(c) for c in D4.columns]).alias("value"))
+    return triggered_skyline_stream(spark, base_dir).select("msg_key", "value")
 
 
 # ------------------------------------------------------- stateful jobs

@@ -224,3 +224,9 @@ def test_sorted_key_skyline_carries_keys_across_chunks(spark):
     ordered = df.repartition(2, "k").sortWithinPartitions("k")
     got = {(r.k, (r.x0, r.x1, r.x2)) for r in sorted_key_skyline(ordered, names, ["k"], chunk_rows=37).collect()}
     assert got == skyline_by_key([(k, p) for k, *p in rows])
+
+
+def test_large_integer_keys_stay_apart_beside_a_null_key(spark):
+    rows = [(2**53, 1, 1), (2**53 + 1, 2, 2), (None, 3, 3), (None, 4, 4)]
+    found = skyline(spark.createDataFrame(rows, "k long, x0 long, x1 long").coalesce(1), ["x0", "x1"], by=["k"])
+    assert {tuple(r) for r in found.collect()} == set(rows[:3])

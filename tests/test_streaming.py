@@ -14,6 +14,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from brute import dominates, skyline_by_key, skyline_of
 
 from pareto.plans.snapshots import request_epoch_snapshots, request_snapshots
@@ -59,13 +60,12 @@ POINT_SCHEMA = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()
 REQUEST_SCHEMA = pa.schema([f for f in POINT_SCHEMA if f.name != "event_ts"])
 
 
-def write_steps(folder, points, requests, steps):
+def write_steps(folder, points, requests, steps, only=None):
     os.makedirs(folder, exist_ok=True)
     for s in steps:
-        pq.write_table(pa.Table.from_pylist([r for k, r in points if k == s], POINT_SCHEMA),
-                       f"{folder}/point_messages-{s:03d}.parquet")
-        pq.write_table(pa.Table.from_pylist([r for k, r in requests if k == s], REQUEST_SCHEMA),
-                       f"{folder}/snapshot_requests-{s:03d}.parquet")
+        for name, records, schema in (("point_messages", points, POINT_SCHEMA), ("snapshot_requests", requests, REQUEST_SCHEMA)):
+            if only in (None, name):
+                pq.write_table(pa.Table.from_pylist([r for k, r in records if k == s], schema), f"{folder}/{name}-{s:03d}.parquet")
 
 
 def write_tables(folder, points, requests):
@@ -86,11 +86,13 @@ def valid(points):
     return out
 
 
-def brute_snapshots(points, requests):
+def brute_snapshots(points, requests, cumulative=True):
     pts = valid(points)
     want = set()
     for _, q in requests:
-        seen = [p for r, p in pts if r["ingest_ts"] <= q["ingest_ts"]]
+        before = max((r["ingest_ts"] for _, r in requests if r["ingest_ts"] < q["ingest_ts"]), default=None)
+        since = None if cumulative else before
+        seen = [p for r, p in pts if r["ingest_ts"] <= q["ingest_ts"] and (since is None or r["ingest_ts"] > since)]
         want |= {(q["kafka_offset"], p) for p in skyline_of(seen)}
     return want
 
@@ -115,6 +117,20 @@ def test_triggered_stream_over_several_batches_and_a_restart(spark, scratch):
     assert rows(request_snapshots(spark, batch_dir)) == want
 
 
+@pytest.mark.parametrize("cumulative", [True, False])
+def test_topics_that_advance_unevenly(spark, scratch, cumulative):
+    """Requests run ahead of the points they should see, then behind, with a restart between all steps."""
+    points, requests = make_records(seed=4)
+    for point_step, request_step in ((2, 1), (0, 2), (1, 0)):
+        write_steps(f"{scratch}/in", points, [], [point_step], "point_messages")
+        write_steps(f"{scratch}/in", [], requests, [request_step], "snapshot_requests")
+        found = triggered_skyline_stream(spark, f"{scratch}/in", cumulative=cumulative, work_dir=f"{scratch}/work")
+    want = brute_snapshots(points, requests, cumulative)
+    found = found.collect()
+    assert {(r.request_offset, (r.x0, r.x1, r.x2, r.x3)) for r in found} == want and len(found) == len(want)
+    assert {(r.msg_key, r.value) for r in found} == {(f"0:{offset}", str(list(point))) for offset, point in want}
+
+
 def test_epoch_stream_matches_the_batch_plan(spark, scratch):
     points, requests = make_records(seed=2)
     stream_dir, batch_dir = f"{scratch}/stream", f"{scratch}/batch"
