@@ -57,6 +57,20 @@ def tradeoff_skyline_per_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return skyline(pts, TRADEOFF_DIMS, by=["grp"])
 
 
+def tradeoff_skyline_per_supplier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each supplier's best line items by exact price, quantity, discount and
+    tax, with the supplier's name; items without a supplier are a group."""
+    zero = F.lit(0.0)  # a sum or difference with 0.0 is never -0.0
+    items = read_table(spark, base_dir, "lineitem").select(
+        "l_suppkey", (zero + F.col("l_extendedprice")).alias("x0"), (zero - F.col("l_quantity")).alias("x1"),
+        (zero - F.col("l_discount")).alias("x2"), (zero + F.col("l_tax")).alias("x3"))
+    names = read_table(spark, base_dir, "supplier").select("s_suppkey", "s_name").distinct()
+    best = skyline(items, TRADEOFF_DIMS, by=["l_suppkey"])
+    return best.join(names, F.col("l_suppkey") == F.col("s_suppkey"), "left").select(
+        "l_suppkey", "s_name", F.col("x0").alias("l_extendedprice"), (zero - F.col("x1")).alias("l_quantity"),
+        (zero - F.col("x2")).alias("l_discount"), F.col("x3").alias("l_tax"))
+
+
 def anticorrelated_skyline(spark: SparkSession, base_dir: str) -> DataFrame:
     pts = anticorrelated_points(read_table(spark, base_dir, "lineitem"))
     return skyline(pts, ANTI_DIMS, strategy="angle", splits=4, max_value=10_000)

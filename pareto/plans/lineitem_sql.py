@@ -28,6 +28,15 @@ WITH {TRADEOFF_POINTS},
 SELECT grp, x0, x1, x2, x3 FROM ksky
 """
 
+LINEITEM_TRADEOFF_SKYLINE_PER_SUPPLIER = f"""
+WITH items AS (
+  SELECT l_suppkey, l_extendedprice AS x0, -l_quantity AS x1, -l_discount AS x2, l_tax AS x3 FROM lineitem
+  WHERE NOT isnan(l_extendedprice) AND NOT isnan(l_quantity) AND NOT isnan(l_discount) AND NOT isnan(l_tax)),
+{keyed_skyline_of('items', ['l_suppkey'], X4)}
+SELECT l_suppkey, s_name, x0 AS l_extendedprice, -x1 AS l_quantity, -x2 AS l_discount, x3 AS l_tax
+FROM ksky LEFT JOIN (SELECT DISTINCT s_suppkey, s_name FROM supplier) ON s_suppkey = l_suppkey
+"""
+
 LINEITEM_ANTICORRELATED_SKYLINE = """
 WITH anti2 AS (
   SELECT DISTINCT CAST(floor(l_extendedprice / 10.5) AS BIGINT) AS x0,

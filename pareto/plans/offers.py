@@ -228,6 +228,16 @@ def offer_skyline_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return _once_per(skyline_rows(tagged, MEASURES, by=["tag"]), ["tag", "offer_id"]).select("tag", "offer_id")
 
 
+def offer_skyline_per_region_and_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skyline of the marketplace's offers within each region and feature tag.
+    An offer joins a group for each of its tags; a null region is a region."""
+    rows = complete_points(read_table(spark, base_dir, "marketplace_offers"), MEASURES)
+    tagged = rows.select(normalized_region().alias("region"), "offer_id", *MEASURES,
+                         F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag"))
+    return _once_per(skyline_rows(tagged, MEASURES, by=["region", "tag"]), ["tag", "offer_id"]).select(
+        "region", "tag", "offer_id", *MEASURES)
+
+
 def point_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalog as a bounded point set: one BIGINT point per eligible offer."""
     rows = eligible(spark, base_dir).select("offer_id", *[F.col(m).cast("bigint").alias(m) for m in MEASURES])

@@ -161,6 +161,19 @@ tt AS (SELECT * FROM t WHERE tag IS NOT NULL),
 SELECT tag, offer_id FROM tt SEMI JOIN ksky USING (tag, {', '.join(M)})
 """
 
+MARKETPLACE_SKYLINE_PER_REGION_AND_TAG = f"""
+WITH m AS (
+  SELECT DISTINCT lower(trim(region)) AS region, offer_id, latency_ms, price_micros, error_ppm, downtime_s, unnest(tags) AS tag
+  FROM marketplace_offers
+  WHERE latency_ms IS NOT NULL AND price_micros IS NOT NULL AND error_ppm IS NOT NULL AND downtime_s IS NOT NULL),
+t AS (SELECT * FROM m WHERE tag IS NOT NULL),
+{keyed_skyline_of('t', ['region', 'tag'], M)}
+SELECT t.region, t.tag, offer_id, latency_ms, price_micros, error_ppm, downtime_s
+FROM t SEMI JOIN ksky ON t.region IS NOT DISTINCT FROM ksky.region AND t.tag = ksky.tag
+  AND t.latency_ms = ksky.latency_ms AND t.price_micros = ksky.price_micros
+  AND t.error_ppm = ksky.error_ppm AND t.downtime_s = ksky.downtime_s
+"""
+
 ELIGIBLE_OFFER_POINTS = f"""
 WITH {ELIGIBLE}
 SELECT offer_id, CAST(latency_ms AS BIGINT) AS latency_ms, price_micros, CAST(error_ppm AS BIGINT) AS error_ppm,

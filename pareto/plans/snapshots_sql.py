@@ -67,8 +67,7 @@ SELECT * FROM ep a WHERE NOT EXISTS (
     AND {dom('b', 'a', X4)})
 """
 
-CUMULATIVE_SNAPSHOTS_ALL_TOPICS = f"""
-WITH {JUDGED_RECORDS},
+_SNAPSHOTS_OF_TOPICS = f"""{JUDGED_RECORDS},
 pts AS (SELECT topic, x0, x1, coalesce(x2, 0) AS x2, coalesce(x3, 0) AS x3, ingest_ts FROM valid),
 first AS MATERIALIZED (SELECT topic, x0, x1, x2, x3, min(ingest_ts) AS t FROM pts GROUP BY ALL),
 cand AS MATERIALIZED (
@@ -80,11 +79,35 @@ req AS MATERIALIZED (
   FROM snapshot_requests WHERE topic IN ('svc.qos.d4.snap', 'svc.qos.d3.snap', 'svc.qos.d2.snap')),
 seen AS MATERIALIZED (
   SELECT req.*, cand.x0, cand.x1, cand.x2, cand.x3 FROM req JOIN cand ON cand.topic = req.topic AND cand.t <= req.request_ts),
-snap AS (
+snap AS MATERIALIZED (
   SELECT * FROM seen a WHERE NOT EXISTS (
-    SELECT 1 FROM cand b WHERE b.topic = a.topic AND b.t <= a.request_ts AND {dom('b', 'a', X4)}))
+    SELECT 1 FROM cand b WHERE b.topic = a.topic AND b.t <= a.request_ts AND {dom('b', 'a', X4)}))"""
+
+CUMULATIVE_SNAPSHOTS_ALL_TOPICS = f"""
+WITH {_SNAPSHOTS_OF_TOPICS}
 SELECT topic, request_partition, request_offset, x0, x1,
        CASE WHEN topic <> 'svc.qos.d2' THEN x2 END AS x2,
        CASE WHEN topic = 'svc.qos.d4' THEN x3 END AS x3
 FROM snap
 """
+
+_OF_REQUEST = "x.topic = r.topic AND x.request_partition = r.request_partition AND x.request_offset = r.request_offset"
+
+FRONTIER_GROWTH_PER_REQUEST = f"""
+WITH {_SNAPSHOTS_OF_TOPICS},
+ordered AS (
+  SELECT *, lag(request_partition) OVER w AS prev_partition, lag(request_offset) OVER w AS prev_offset
+  FROM req WINDOW w AS (PARTITION BY topic ORDER BY request_ts, request_partition, request_offset)),
+cur AS MATERIALIZED (SELECT topic, request_partition, request_offset, x0, x1, x2, x3 FROM snap),
+prev AS MATERIALIZED (
+  SELECT o.topic, o.request_partition, o.request_offset, s.x0, s.x1, s.x2, s.x3 FROM ordered o
+  JOIN snap s ON s.topic = o.topic AND s.request_partition = o.prev_partition AND s.request_offset = o.prev_offset),
+entered AS MATERIALIZED (SELECT * FROM cur EXCEPT SELECT * FROM prev),
+gone AS MATERIALIZED (SELECT * FROM prev EXCEPT SELECT * FROM cur)
+SELECT topic, request_partition, request_offset, request_ts,
+       (SELECT count(*) FROM valid v WHERE v.topic = r.topic AND v.ingest_ts <= r.request_ts) AS points_seen,
+       (SELECT count(*) FROM cur x WHERE {_OF_REQUEST}) AS frontier_size,
+       (SELECT count(*) FROM entered x WHERE {_OF_REQUEST}) AS points_entered,
+       (SELECT count(*) FROM gone x WHERE {_OF_REQUEST}) AS points_left
+FROM req r
+"""

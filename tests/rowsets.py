@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["point_messages", "snapshot_requests", "service_offers", "providers", "job_settings",
-          "lineitem", "events"]
+          "lineitem", "events", "marketplace_offers", "supplier"]
 
 
 def norm(v):
