@@ -11,8 +11,8 @@ three stages, each of which only shrinks the data:
    box or angular sector, see ``functions.cells``) plus a salt that spreads a
    hot cell over several tasks, and reduced again per cell.
 3. The merge removes what the remaining candidates dominate among
-   themselves.  Per key, that is a self anti-join on the key with dominance as
-   the residual condition (adaptive execution splits a skewed key).  Without
+   themselves.  Per key, a key of bounded size is reduced whole, and a larger
+   one in pairs of bounded blocks.  Without
    a key, candidates are swept in a linear extension of dominance in chunks
    of bounded size: each chunk's skyline is final and is broadcast to filter
    the rest, so no broadcast ever exceeds ``broadcast_limit`` rows.
