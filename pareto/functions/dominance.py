@@ -29,14 +29,6 @@ def dominates(better: Sequence[Column], worse: Sequence[Column]) -> Column:
     return le & lt
 
 
-def weakly_dominates(better: Sequence[Column], worse: Sequence[Column]) -> Column:
-    """``better`` is no worse than ``worse`` on every axis (equal points included)."""
-    cond = None
-    for b, a in zip(better, worse):
-        cond = (b <= a) if cond is None else (cond & (b <= a))
-    return cond
-
-
 def dominates_cols(better_prefix: str, worse_prefix: str, dims: Sequence[str]) -> Column:
     """Dominance between two sets of columns told apart by name prefixes."""
     return dominates(

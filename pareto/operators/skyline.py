@@ -566,7 +566,3 @@ def skyline_rows(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), **k
     rs = _renamed(sky, names, _B)
     cond = keys_match("", _B, names)
     return df.join(rs, cond, "left_semi")
-
-
-def skyline_schema(df: DataFrame, names: Sequence[str]) -> T.StructType:
-    return df.select(*names).schema
