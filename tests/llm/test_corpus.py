@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pareto.llm.components import connected_components
 from pareto.llm.decontamination import find_benchmark_text
-from pareto.llm.fuzzy_lines import dedup_lines, simhash
+from pareto.llm.fuzzy_lines import dedup_lines
 from pareto.llm.host_reputation import RULES, filter_pages
 from pareto.llm.licenses import detect_licenses
 from pareto.llm.line_cleaning import clean_lines
@@ -63,14 +63,6 @@ def test_components_of_a_long_chain(spark):
     assert dict(connected_components(links).collect()) == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_simhash_is_the_majority_of_each_bit(spark):
-    draw = random.Random(3)
-    rows = [[draw.getrandbits(64) - (1 << 63) for _ in range(n)] for n in (0, 1, 2, 3, 63, 64, 65, 300)]
-    got = [r[0] for r in spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, v array<long>").orderBy("i").select(simhash(F.col("v"))).collect()]
-    expected = [sum(1 << i for i in range(64) if 2 * sum(v >> i & 1 for v in row) > len(row)) for row in rows]
-    assert [g % (1 << 64) for g in got] == expected
-
-
 def test_repeated_and_altered_lines_stay_once(spark):
     line, other = prose(5, 60), prose(6, 60)
     altered = line.replace(line.split()[30], "elsewhere", 1)
@@ -83,6 +75,39 @@ def test_repeated_and_altered_lines_stay_once(spark):
     assert found[6] == ("", 2, "own")
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_lines_altered_as_much_as_allowed_are_found(spark, similarity):
+    draw, rows = random.Random(int(100 * similarity)), []
+    for i in range(60):
+        words = prose(1000 + i, draw.choice([5, 9, 14, 20, 37, 60, 61])).split()
+        altered = list(words)
+        for at in sorted(draw.sample(range(len(words)), int((1 - similarity) * len(words) + 1e-9) + i % 2), reverse=True):
+            altered[at:at + 1] = draw.choice([[], ["changed"], ["changed"]])
+        rows += [(2 * i, " ".join(words), "a"), (2 * i + 1, " ".join(altered), "a")]
+    removed = by_id(dedup_lines(spark.createDataFrame(rows, SCHEMA), similarity=similarity), "lines.removed")
+    for (a, first, _), (b, second, _) in zip(rows[::2], rows[1::2], strict=True):
+        one, two = first.split(), second.split()
+        least = word_edits(one, two) <= (1 - similarity) * max(len(one), len(two)) + 1e-9
+        assert (removed[a], removed[b]) == (0, int(least and min(len(one), len(two)) >= 5)), (first, second)
+
+
+def test_lines_that_share_a_passage_are_compared_with_each_other(spark):
+    passage = prose(70, 8)
+    lines = [f"{prose(71 + i // 2, 20)} {passage} {'one' if i % 2 else 'two'} {prose(171 + i // 2, 9)}" for i in range(40)]
+    order = [*range(0, 40, 2), *range(1, 40, 2)]
+    removed = by_id(dedup_lines(spark.createDataFrame([(k, lines[i], "a") for k, i in enumerate(order)], SCHEMA)), "lines.removed")
+    assert removed == {k: int(k >= 20) for k in range(40)}
+
+
 def test_many_variants_of_a_line_are_one_group(spark):
     words = prose(8, 120).split()
     rows = [(i, " ".join([*words[:i], f"changed{i}", *words[i + 1:]]), "a") for i in range(100)]
