@@ -70,7 +70,7 @@ def test_repeated_and_altered_lines_stay_once(spark):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("row", F.lit("own"))
     found = by_id(dedup_lines(docs), "text", "lines.removed", "row")
     assert found[1] == (f"{line}\nnext", 0, "own")
-    assert found[2] == (f"{other}\nnext", 1, "own")
+    assert found[2] == (other, 2, "own")
     assert found[4] == (None, 0, "own") and found[5] == ("", 0, "own")
     assert found[6] == ("", 2, "own")
 
@@ -97,7 +97,7 @@ def test_lines_altered_as_much_as_allowed_are_found(spark, similarity):
     for (a, first, _), (b, second, _) in zip(rows[::2], rows[1::2], strict=True):
         one, two = first.split(), second.split()
         least = word_edits(one, two) <= (1 - similarity) * max(len(one), len(two)) + 1e-9
-        assert (removed[a], removed[b]) == (0, int(least and min(len(one), len(two)) >= 5)), (first, second)
+        assert (removed[a], removed[b]) == (0, int(least and min(len(one), len(two)) >= 5 or one == two)), (first, second)
 
 
 def test_lines_that_share_a_passage_are_compared_with_each_other(spark):
@@ -108,6 +108,12 @@ def test_lines_that_share_a_passage_are_compared_with_each_other(spark):
     assert removed == {k: int(k >= 20) for k in range(40)}
 
 
+def test_repeats_of_short_lines_and_in_scripts_without_spaces_go(spark):
+    chinese, thai = "今天天气很好我们一起去公园散步", "วันนี้อากาศดี"
+    rows = [(1, f"Home\n---\n{chinese}\n{thai}\nabc def", "a"), (2, f"HOME\n---\n{chinese}\n{thai}\nabc deg", "a"), (3, chinese.replace("公园", "海园"), "a")]
+    assert by_id(dedup_lines(spark.createDataFrame(rows, SCHEMA)), "text") == {1: rows[0][1], 2: "---\nabc deg", 3: ""}
+
+
 def test_many_variants_of_a_line_are_one_group(spark):
     words = prose(8, 120).split()
     rows = [(i, " ".join([*words[:i], f"changed{i}", *words[i + 1:]]), "a") for i in range(100)]
