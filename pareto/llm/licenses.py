@@ -1,7 +1,7 @@
 """License detection with ordered signature rules.
 
 Hundreds of signatures, one for each license and way of naming it, are held
-against a text.  A rule is tried only if the text has the rule's keyword.  Where
+against a text.  A rule is tried only if the text has one of the rule's keywords.  Where
 detections overlap, the one with the better rule stays; one inside another goes.
 """
 
@@ -81,17 +81,24 @@ PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license versio
 class Rule:
     label: str
     name: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     pattern: re.Pattern[bytes]
     confidence: float
 
 
-def _keyword(pattern: str) -> str:
-    """A piece of plain text that every match of the pattern has, or nothing."""
-    if "|" in re.sub(r"\(\?:[^()]*(?:\([^()]*\)[^()]*)*\)", "", pattern):
-        return ""
-    plain = re.sub(r"\(\?:[^()]*(?:\([^()]*\)[^()]*)*\)\??|\[[^]]*\]|.\?|\\\.", " ", pattern)
-    return max(plain.split(), key=len, default="")
+def _keywords(pattern: str) -> tuple[bytes, ...]:
+    """Pieces of plain text of which every match of the pattern has one."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        before, after = pattern[:group.start()], pattern[group.end():]
+        inside = [" "] if group[2] else group[1].split("|")
+        return tuple(dict.fromkeys(k for one in inside for k in _keywords(before + one + after)))
+    plain = (re.sub(r"\[[^]]*\]|\\\.|.\?", " ", one).split() for one in pattern.split("|"))
+    return tuple(dict.fromkeys(max(pieces, key=lambda piece: ("licen" in piece, len(piece))).encode() for pieces in plain))
+
+
+def _has(text: bytes, keyword: bytes) -> bool:
+    """Short keywords count at the start of a word only, as many words contain them."""
+    return keyword in text and (len(keyword) > 3 or re.search(rb"(?<![a-z0-9])" + keyword, text) is not None)
 
 
 @cache
@@ -100,12 +107,12 @@ def rules() -> list[Rule]:
     found = []
     for label, ids, name, address in LICENSES:
         spaced = name.replace(" ?", r"[\s,-]{0,3}").replace(" ", r"[\s,-]{1,3}")
-        found += [Rule(label, f"spdx:{i}", b"spdx-license-identifier", re.compile(
+        found += [Rule(label, f"spdx:{i}", (b"spdx-license-identifier",), re.compile(
             rb"spdx-license-identifier:\s{0,3}" + re.escape(i.lower()).encode() + rb"(?![a-z0-9.-])"), 1.0) for i in ids]
-        found.append(Rule(label, "address", _keyword(address).encode(), re.compile(address.encode()), 0.95))
+        found.append(Rule(label, "address", _keywords(address), re.compile(address.encode()), 0.95))
         for k, (notice, confidence) in enumerate(NOTICES):
             text = notice.replace(" ?", r"\s{0,3}").replace(" ", r"\s{1,3}").replace("{}", spaced)
-            found.append(Rule(label, f"notice:{k}", _keyword(name).encode(), re.compile(rf"(?<![a-z0-9]){text}(?![a-z0-9])".encode()), confidence))
+            found.append(Rule(label, f"notice:{k}", _keywords(name), re.compile(rf"(?<![a-z0-9]){text}(?![a-z0-9])".encode()), confidence))
     return sorted(found, key=lambda r: -r.confidence)
 
 
@@ -118,9 +125,10 @@ def detect(text: bytes) -> list[tuple[int, int, Rule]]:
     present: dict[bytes, bool] = {}
     found = []
     for order, rule in enumerate(rules()):
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in text
-        if present[rule.keyword]:
+        for keyword in rule.keywords:
+            if keyword not in present:
+                present[keyword] = _has(text, keyword)
+        if any(present[keyword] for keyword in rule.keywords):
             found += [(-(m.end() - m.start()), order, m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
     found.sort(key=lambda x: (-x[4].confidence, *x[:3]))
     kept: list[tuple[int, int, Rule]] = []
@@ -134,8 +142,6 @@ _DETECTION = StructType([StructField("label", StringType()), StructField("rule",
                          StructField("end", LongType()), StructField("confidence", DoubleType())])
 _PLACE = StructType([StructField("label", StringType()), StructField("word", LongType())])
 _RESULT = StructType([StructField("n_words", LongType()), StructField("phrases", ArrayType(_PLACE)), StructField("detections", ArrayType(_DETECTION))])
-#: What a text needs at the least before any rule is tried.
-GATE = re.compile(rb"licen[cs]e|spdx|cc0|creative|creativecommons|opensource\.org|gnu\.org|\b(?:cc|[al]?gpl)\b|all rights reserved|unencumbered|public domain")
 
 
 def _compute(column: pa.Array) -> pa.Array:
@@ -164,7 +170,7 @@ def _compute(column: pa.Array) -> pa.Array:
         rows = []
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             raw = data[a:b].tobytes().lower()
-            own = detect(raw) if GATE.search(raw) else []
+            own = detect(raw)
             if own:
                 character = np.concatenate([[0], np.cumsum(CHARACTER[data[a:b]])])
                 own = [{"label": r.label, "rule": r.name, "start": int(character[s]), "end": int(character[e]), "confidence": r.confidence} for s, e, r in own]

@@ -15,7 +15,7 @@ from pareto.llm.components import connected_components
 from pareto.llm.decontamination import find_benchmark_text
 from pareto.llm.fuzzy_lines import dedup_lines
 from pareto.llm.host_reputation import RULES, filter_pages
-from pareto.llm.licenses import detect_licenses
+from pareto.llm.licenses import LICENSES, detect, detect_licenses
 from pareto.llm.line_cleaning import clean_lines
 from pareto.llm.line_quality import fit_line_field, score_quality
 from pareto.llm.near_duplicates import near_duplicates
@@ -186,3 +186,16 @@ def test_license_phrases_and_line_counts(spark):
     assert found[1][0] == 13 and [tuple(p) for p in found[1][1]] == [("mit", 1), ("cc-by-nc", 5), ("cc-by-nc", 9)]
     lines = by_id(clean_lines(docs), "lines.n_words", "lines.n_dup_lines")
     assert lines == {1: (9, 0), 2: (0, 0)}
+
+
+def test_every_license_is_found_by_its_address_alone():
+    for label, _, _, address in LICENSES:
+        link = re.sub(r"\(\?:[^()]*\)\?", "", address).replace("[cs]", "s").replace("\\", "")
+        assert label in [rule.label for _, _, rule in detect(f"see {link}".encode())], link
+
+
+@pytest.mark.parametrize("text, label", [
+    ("released under gplv3", "gpl-3"), ("gplv2", "gpl-2"), ("lgplv2.1", "lgpl-2.1"), ("agplv3", "agpl-3"), ("mit no attribution", "mit-0"),
+    ("cc0", "cc0"), ("cc-by-sa", "cc-by-sa")])
+def test_license_names_however_written(text, label):
+    assert [(start, end, rule.label) for start, end, rule in detect(text.encode())] == [(0, len(text), label)]
