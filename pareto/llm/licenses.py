@@ -106,12 +106,12 @@ def rules() -> list[Rule]:
     """All signatures, the best first."""
     found = []
     for label, ids, name, address in LICENSES:
-        spaced = name.replace(" ?", r"[\s,-]{0,3}").replace(" ", r"[\s,-]{1,3}")
+        spaced = name.replace(" ?", r"[\s,-]*+").replace(" ", r"[\s,-]++")
         found += [Rule(label, f"spdx:{i}", (b"spdx-license-identifier",), re.compile(
-            rb"spdx-license-identifier:\s{0,3}" + re.escape(i.lower()).encode() + rb"(?![a-z0-9.-])"), 1.0) for i in ids]
+            rb"spdx-license-identifier:\s*+" + re.escape(i.lower()).encode() + rb"(?![a-z0-9.-])"), 1.0) for i in ids]
         found.append(Rule(label, "address", _keywords(address), re.compile(address.encode()), 0.95))
         for k, (notice, confidence) in enumerate(NOTICES):
-            text = notice.replace(" ?", r"\s{0,3}").replace(" ", r"\s{1,3}").replace("{}", spaced)
+            text = notice.replace(" ?", r"\s*+").replace(" ", r"\s++").replace("{}", spaced)
             found.append(Rule(label, f"notice:{k}", _keywords(name), re.compile(rf"(?<![a-z0-9]){text}(?![a-z0-9])".encode()), confidence))
     return sorted(found, key=lambda r: -r.confidence)
 

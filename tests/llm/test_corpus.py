@@ -196,6 +196,7 @@ def test_every_license_is_found_by_its_address_alone():
 
 @pytest.mark.parametrize("text, label", [
     ("released under gplv3", "gpl-3"), ("gplv2", "gpl-2"), ("lgplv2.1", "lgpl-2.1"), ("agplv3", "agpl-3"), ("mit no attribution", "mit-0"),
-    ("cc0", "cc0"), ("cc-by-sa", "cc-by-sa")])
+    ("cc0", "cc0"), ("cc-by-sa", "cc-by-sa"), ("released under the mozilla public\n        license,\n        version 2.0", "mpl-2"),
+    ("released\n     under the   \n     isc license", "isc")])
 def test_license_names_however_written(text, label):
     assert [(start, end, rule.label) for start, end, rule in detect(text.encode())] == [(0, len(text), label)]
