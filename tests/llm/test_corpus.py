@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from pareto.llm.components import connected_components
 from pareto.llm.decontamination import find_benchmark_text
 from pareto.llm.fuzzy_lines import dedup_lines
@@ -58,6 +59,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_training_mix_has_one_of_documents_that_share_four_fifths(spark):
+    words = prose(3, 200).split()
+    texts = [" ".join(words), " ".join([*words[:60], "one", *words[61:120], "two", *words[121:180], "three", *words[181:190], "four", *words[191:]])]
+    one, two = map(shingles, texts)
+    assert 0.8 <= len(one & two) / len(one | two) < 0.85
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     assert dict(connected_components(links).collect()) == {i: 0 for i in range(41)} | {100: 100, 101: 100}
