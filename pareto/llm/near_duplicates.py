@@ -42,11 +42,12 @@ def trees_for(recall: float, similarity: float) -> int:
     """Trees needed so that a pair of the given similarity meets with probability ``recall``.
 
     In one tree, the chance q of still meeting after many branchings solves
-    q = (1 + t) x - t x^2 with x = similarity * q and t = BRANCH_TWICE.
+    q = (1 + t) x - t x^2 with x = similarity * q and t = BRANCH_TWICE.  The pair
+    must share the tree's root value first, so it meets with probability x.
     """
     t, s = BRANCH_TWICE, similarity
     q = ((1 + t) * s - 1) / (t * s * s)
-    return math.ceil(math.log(1 - recall) / math.log(1 - q)) if 0 < q < 1 else 1
+    return math.ceil(math.log(1 - recall) / math.log(1 - s * q)) if 0 < q < 1 else 1
 
 
 def _set_id(shingles: np.ndarray) -> np.ndarray:

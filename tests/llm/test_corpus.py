@@ -19,7 +19,7 @@ from pareto.llm.host_reputation import RULES, filter_pages
 from pareto.llm.licenses import LICENSES, detect, detect_licenses
 from pareto.llm.line_cleaning import clean_lines
 from pareto.llm.line_quality import fit_line_field, score_quality
-from pareto.llm.near_duplicates import near_duplicates
+from pareto.llm.near_duplicates import near_duplicates, trees_for
 from pareto.llm.personal_data import find_personal_data
 from pareto.llm.source_mixing import mix_sources, three_one_two
 
@@ -68,6 +68,11 @@ def test_training_mix_has_one_of_documents_that_share_four_fifths(spark):
     assert [r.doc_id for r in keep_one_of_near_duplicates(spark, docs, "").collect()] == [0]
 
 
+def test_enough_trees_for_pairs_that_must_share_a_root():
+    meets = 0.85 * (1.5 * 0.85 - 1) / (0.5 * 0.85 ** 2)
+    assert (1 - meets) ** trees_for(0.99999, 0.85) <= 1e-5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     assert dict(connected_components(links).collect()) == {i: 0 for i in range(41)} | {100: 100, 101: 100}
