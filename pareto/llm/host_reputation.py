@@ -67,17 +67,26 @@ def _strength(units: DataFrame) -> float:
     return STRONGEST if excess <= 0 else min(max((total - excess) / excess, WEAKEST), STRONGEST)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+#: Suffixes of two labels under which domains are registered.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "edu.au", "co.nz", "co.jp", "ne.jp", "or.jp", "ac.jp",
+            "co.kr", "co.in", "co.za", "com.br", "com.cn", "com.mx", "com.ar", "com.tr", "com.tw", "com.hk", "com.sg", "co.il", "co.id")
+
+
+def host_reputation(outcomes: DataFrame, suffixes_of_two: Sequence[str] = SUFFIXES) -> DataFrame:
     """Reputation of every host in ``outcomes`` (``host``, ``n`` judged pages and
     ``good`` ones; hosts without judged pages are welcome).
 
     Returns ``(host, judged, reputation, upper_bound)``.  Without any judged page
-    the reputation is 0.5.
+    the reputation is 0.5.  A domain is its suffix and one label more; a suffix is
+    the last label, or the last two if they are among ``suffixes_of_two``.
     """
     labels = F.split("host", r"\.")
+    last_two = F.concat_ws(".", F.slice(labels, -2, 2))
+    double = last_two.isin(*suffixes_of_two)
+    last_three = F.concat_ws(".", F.slice(labels, -3, 3))
     hosts = stored(outcomes.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-                   .withColumn("domain", F.when(F.size(labels) > 1, F.concat_ws(".", F.slice(labels, -2, 2))).otherwise(F.col("host")))
-                   .withColumn("suffix", F.element_at(labels, -1)), "hosts")
+                   .withColumn("domain", F.when(double & (F.size(labels) > 2), last_three).when(F.size(labels) > 1, last_two).otherwise(F.col("host")))
+                   .withColumn("suffix", F.when(double, last_two).otherwise(F.element_at(labels, -1))), "hosts")
     domains = stored(hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "domains")
     suffixes = stored(domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "suffixes")
     n, good = suffixes.agg(F.sum("n"), F.sum("good")).first()

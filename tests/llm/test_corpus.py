@@ -15,7 +15,7 @@ from corpus_pipeline import keep_one_of_near_duplicates
 from pareto.llm.components import connected_components
 from pareto.llm.decontamination import find_benchmark_text
 from pareto.llm.fuzzy_lines import dedup_lines
-from pareto.llm.host_reputation import RULES, filter_pages
+from pareto.llm.host_reputation import RULES, filter_pages, host_reputation
 from pareto.llm.licenses import LICENSES, detect, detect_licenses
 from pareto.llm.line_cleaning import clean_lines
 from pareto.llm.line_quality import fit_line_field, score_quality
@@ -181,6 +181,12 @@ def test_longest_rule_wins_and_odd_urls_have_no_host(spark):
                      3: ("", "", None), 4: ("", "", None), 5: ("shop.com", "", None)}
 
 
+def test_domains_below_a_suffix_of_two_labels_are_apart(spark):
+    rows = [("a.fine.co.uk", 100, 100), ("b.fine.co.uk", 0, 0), ("a.poor.co.uk", 100, 0), ("b.poor.co.uk", 0, 0), ("co.uk", 0, 0)]
+    found = {r.host: r.reputation for r in host_reputation(spark.createDataFrame(rows, "host string, n long, good long")).collect()}
+    assert len(found) == 5 and found["b.fine.co.uk"] > found["b.poor.co.uk"]
+
+
 def test_quality_tells_prose_from_junk(spark):
     import numpy as np
     import pyarrow as pa
