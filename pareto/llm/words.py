@@ -45,6 +45,9 @@ TOKENS = _kind(WHITE, fold=False)
 FOLDED_TOKENS = _kind(WHITE, fold=True)
 #: Runs of ASCII letters and digits and of all non-ASCII characters.
 FOLDED_WORDS = _kind({*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}, fold=True)
+#: Words between spaces, tabs and the marks that end a clause or a line.
+CLAUSE_ENDS = {*b".,;:!?", *range(0x0A, 0x0E)}
+FOLDED_CLAUSE_WORDS = _kind({0x20, 0x09, *CLAUSE_ENDS}, fold=True)
 LINES = _kind({0x0A}, fold=False)
 
 _LOW = np.cumprod(np.full(65_536, 0x9E3779B97F4A7C15 | 1, np.uint64)) * np.uint64(0x2545F4914F6CDD1D)
