@@ -34,7 +34,7 @@ PART_PERCENT = 50
 TOP = 2_000
 UNKNOWN_LANGUAGE = "und"
 #: Text that is counted together.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 #: Units that have a rank.
 RANKED = 1 << 20
 #: Ranks along a tile.
@@ -135,7 +135,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple]:
         starts, ends, first = spans(data, bounds, FOLDED_CLAUSE_WORDS)
         text = np.repeat(np.arange(lo, hi), np.diff(first))
         codes = mix(hash_spans(data, starts, ends, FOLDED_CLAUSE_WORDS) + languages[text])
-        clause = np.cumsum(_SEPARATOR[data], dtype=np.int64)[starts]
+        clause = np.cumsum(_SEPARATOR[data], dtype=np.int32 if len(data) < 1 << 31 else np.int64)[starts]
         joined = (clause[1:] == clause[:-1]) & (text[1:] == text[:-1])
         yield codes, joined, (data, starts, ends), text
 
