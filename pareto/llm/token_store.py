@@ -14,20 +14,21 @@ Spark places, splits and reads the folder like any other table.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from pareto.llm.tables import stored
+from pareto.llm.words import text_slices
 from pareto.session import scratch_path, ship_package
 from pareto.sources.tables import read_table
 
@@ -36,8 +37,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: A segment ends with the document that fills it.
 SEGMENT_TOKENS = 262_144
-#: Characters that are encoded together.
-PIECE_CHARS = 1_000_000
+#: Text that is encoded together.
+SLICE_BYTES = 4_000_000
 #: Bits of a bitmap that share an entry of its directory.
 BLOCK = 512
 MAGIC = b"DAC1"
@@ -104,104 +105,126 @@ class Packed:
         return out
 
 
-#: Between two words no token goes on, so a text may be cut there.
-_WORD_GAP = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
+#: Pieces of text that a worker remembers, and the longest of them.
+KNOWN_PIECES, KNOWN_CHARS = 300_000, 32
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str):
-    """The vocabulary's tokenizer, made once in each Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-    from tokenizers import Tokenizer
+def _bytes(*wanted: int) -> np.ndarray:
+    return np.isin(np.arange(256), wanted)
 
-    return Tokenizer.from_str(vocabulary)
 
+_LETTER = _bytes(*range(0x41, 0x5B), *range(0x61, 0x7B))
+#: All marks but the one that special tokens hold.
+_MARK = _bytes(*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *b"{}~")
+#: First bytes of characters that are surely no white space.
+_VISIBLE = _bytes(*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xF5))
 
-def text_pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
-    """A text in parts of about ``size`` characters that have the same tokens as the whole."""
-    pieces, at = [], 0
-    while len(text) - at > size and (gap := _WORD_GAP.search(text, at + size)):
-        pieces.append(text[at:gap.start()])
-        at = gap.start()
-    return [*pieces, text[at:]]
 
+def token_borders(data: np.ndarray) -> np.ndarray:
+    """Whether a token begins at each byte whatever stands around it: at a space before a
+    visible character, and at a mark after a letter.  One entry more stands for the end."""
+    begins = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    begins[:-2] = (before == 0x20) & _VISIBLE[after]
+    begins[1:-1] |= _LETTER[before] & _MARK[after]
+    return begins
 
-def _groups(pieces: Iterator[tuple[int, str]]) -> Iterator[tuple[list[int], list[str]]]:
-    """Rows and pieces of ``PIECE_CHARS`` characters together, or of one piece."""
-    rows, held, chars = [], [], 0
-    for row, piece in pieces:
-        if held and chars + len(piece) > PIECE_CHARS:
-            yield rows, held
-            rows, held, chars = [], [], 0
-        rows.append(row)
-        held.append(piece)
-        chars += len(piece)
-    if held:
-        yield rows, held
 
+class Encoder:
+    """Encodes texts piece by piece, each different one once."""
 
-def _encoded(vocabulary: Broadcast, end_id: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(vocabulary.value)
-        for batch in batches:
-            counts, parts = np.zeros(batch.num_rows, np.int64), [np.zeros(0, np.int32)]
-            pieces = ((row, piece) for row, text in enumerate(batch.column("text")) for piece in text_pieces(text.as_py() or ""))
-            for rows, texts in _groups(pieces):
-                for row, found in zip(rows, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                    parts.append(np.array(found.ids, np.int32))
-                    counts[row] += len(parts[-1])
-            ids = np.insert(np.concatenate(parts), np.cumsum(counts), end_id)
-            offsets = np.concatenate([[0], np.cumsum(counts + 1)])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], ["id", "ids"])
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        from tokenizers import Tokenizer
 
-    return run
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.known: dict[str, list[int]] = {}
 
+    def pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The token ids of each piece."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        ids = [found[p] if p in found else self.known[p] for p in pieces]
+        self.known.update((p, own) for p, own in found.items() if len(p) <= KNOWN_CHARS)
+        return ids
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packs a shard's documents, which come in order, into segments."""
-    held: list[np.ndarray] = []
-    docs: list[tuple] = []
-    shard, at, n = 0, 0, 0
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and where each text begins."""
+        parts, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for _, _, data, bounds in text_slices(texts, SLICE_BYTES):
+            begins = token_borders(data)
+            begins[bounds] = True
+            cuts = np.flatnonzero(begins)
+            pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+            found = self.pieces(pieces.dictionary.to_pylist())
+            first = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+            flat = np.fromiter(chain.from_iterable(found), np.int32, first[-1])
+            piece = pieces.indices.to_numpy()
+            begin = np.concatenate([[0], np.cumsum(np.diff(first)[piece])])
+            parts.append(flat[np.arange(begin[-1]) + np.repeat(first[piece] - begin[:-1], np.diff(begin))])
+            counts.append(np.diff(begin[np.searchsorted(cuts, bounds)]))
+        return np.concatenate(parts), np.cumsum(np.concatenate(counts))
 
-    def segment() -> pa.RecordBatch:
-        kind = pa.list_(pa.struct([("id", id_type), ("at", pa.int64()), ("n", pa.int64())]))
-        listed = pa.array([[{"id": i, "at": a, "n": k} for i, a, k in docs]], kind)
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([at]), pa.array([n]), listed, pa.array([pack(np.concatenate(held))], pa.binary())],
-                                          ["shard", "at", "n", "docs", "tokens"])
 
+#: One for each Python worker.
+_encoder = lru_cache(maxsize=1)(Encoder)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end_id: int) -> Iterator[tuple]:
+    """Shard, id and token ids of each document."""
+    encoder = _encoder(vocabulary.value)
     for batch in batches:
-        id_type = batch.schema.field("id").type
-        for i, ids in enumerate(batch.column("ids")):
-            shard = batch.column("shard")[i].as_py()
-            own = ids.values.to_numpy()
-            docs.append((batch.column("id")[i].as_py(), n, len(own)))
-            held.append(own)
-            n += len(own)
+        ids, first = encoder.texts(batch.column("text"))
+        for row, (shard, i) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("id").to_pylist(), strict=True)):
+            yield shard, i, np.append(ids[first[row]:first[row + 1]], np.int32(end_id))
+
+
+def _segments(vocabulary: Broadcast, end_id: int, id_type: pa.DataType):
+    """Encodes a shard's documents, which come in order, and packs them into segments."""
+    kind = pa.list_(pa.struct([("id", id_type), ("at", pa.int64()), ("n", pa.int64())]))
+
+    def segment(shard: int, at: int, docs: list[tuple], held: list[np.ndarray]) -> pa.RecordBatch:
+        ids = np.concatenate(held)
+        listed = pa.array([[{"id": i, "at": a, "n": n} for i, a, n in docs]], kind)
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([at]), pa.array([len(ids)]), listed, pa.array([pack(ids)], pa.binary())],
+                                          ["shard", "at", "n", "docs", "tokens"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        docs: list[tuple] = []
+        at = n = 0
+        for shard, i, ids in _encoded(batches, vocabulary, end_id):
+            docs.append((i, n, len(ids)))
+            held.append(ids)
+            n += len(ids)
             if n >= SEGMENT_TOKENS:
-                yield segment()
+                yield segment(shard, at, docs, held)
                 held, docs, at, n = [], [], at + n, 0
-    if held:
-        yield segment()
+        if held:
+            yield segment(shard, at, docs, held)
+
+    return run
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> None:
     """Encode whole texts with the vocabulary file and write them to ``path``, in ascending order of id.
 
     ``end_id`` follows each document; a null or empty text is that id alone.  Null ids
-    come first, and rows with one id stand in an order that depends on their tokens only.
+    come first, and rows with one id stand in an order that depends on their texts only.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(vocabulary, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    given = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    key = given.schema["id"]
-    encoded = stored(given.mapInArrow(_encoded(shared, end_id), StructType([key, StructField("ids", ArrayType(IntegerType()))])), "token-ids")
-    ordered = encoded.withColumn("tie", F.xxhash64("ids")).repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
-    listed = ArrayType(StructType([key, StructField("at", LongType()), StructField("n", LongType())]))
+    given = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
+    ordered = given.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
+    listed = ArrayType(StructType([given.schema["id"], StructField("at", LongType()), StructField("n", LongType())]))
     schema = StructType([StructField("shard", IntegerType()), StructField("at", LongType()), StructField("n", LongType()),
                          StructField("docs", listed), StructField("tokens", BinaryType())])
-    ordered.select("id", "ids", F.spark_partition_id().alias("shard")).mapInArrow(_segments, schema).write.parquet(path)
+    pack_up = _segments(shared, end_id, to_arrow_type(given.schema["id"].dataType))
+    ordered.select("id", "text", F.spark_partition_id().alias("shard")).mapInArrow(pack_up, schema).write.parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pareto.llm.token_store import END_ID, VOCABULARY_FILE, Packed, pack, read_documents, read_places, text_pieces, write_tokens
+from pareto.llm.token_store import END_ID, VOCABULARY_FILE, Encoder, Packed, pack, read_documents, read_places, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +35,18 @@ def test_small_ids_take_about_a_byte():
     assert len(pack(np.full(10_000, 9))) < 11_500
 
 
-def test_pieces_have_the_tokens_of_the_whole(vocabulary):
-    text = "It's a plain  sentence, isn't it? we'll see 12 3rd\n\n things<|endoftext|> über naïve 東京 words " * 40
-    tokenizer = Tokenizer.from_file(vocabulary)
-    pieces = text_pieces(text, 50)
-    assert len(pieces) > 20 and "".join(pieces) == text
-    assert [i for p in pieces for i in tokenizer.encode(p, add_special_tokens=False).ids] == tokenizer.encode(text, add_special_tokens=False).ids
+@lru_cache
+def encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
+        return Encoder(file.read())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "word", "'s", "isn't", "end|>", "|", "x<", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2003", "é", "東京", "12", ",", "<|endoftext|>", "\x1c", "\x00", "😀", "Ж"]), max_size=25).map("".join), max_size=5))
+def test_cut_texts_have_the_tokens_of_whole_texts(texts):
+    tokenizer = encoder().tokenizer
+    ids, first = encoder().texts(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_store_gives_back_every_document(spark, scratch, vocabulary):
