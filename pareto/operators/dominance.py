@@ -3,13 +3,10 @@
 ``filter_dominated`` is the table-level form of a dominance test: the rows of
 one set that nothing in another set dominates.  The other set is first
 reduced to its skyline (anything it dominates, its skyline dominates too),
-then broadcast in chunks of bounded size.
+and broadcast if that is small.
 
 The statistics (how many points dominate a point, how many it dominates, the
-earliest dominator) compare every pair of points, which no index avoids in
-general.  They run as ``mapInArrow`` tasks over the probe side with the build
-side broadcast in bounded chunks, so no pair is ever materialised as a row
-and no task holds more than one chunk.
+earliest dominator) and larger sets are compared piece by piece, see ``pieces``.
 """
 
 from __future__ import annotations
@@ -24,9 +21,8 @@ from pyspark.sql import types as T
 
 from ..session import materialize, ship_package
 from . import kernel
-from .skyline import BROADCAST_LIMIT, _order_value, complete_points, drop_dominated, prefix_chunk, skyline
-
-PROBE_CHUNK = 200_000
+from .pieces import compare_in_pieces
+from .skyline import BROADCAST_LIMIT, complete_points, drop_dominated_by_small, skyline
 
 
 def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
@@ -35,21 +31,11 @@ def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
     dominate each other, so a row of ``a`` equal to a point of ``b`` stays."""
     dims = list(dims)
     sky_b = materialize(skyline(b, dims))
-    n = sky_b.count()
-    if n <= broadcast_limit:
-        return drop_dominated(a, sky_b, dims, broadcast_b=True)
-    out = a
-    rest = sky_b
-    while n > 0:
-        if n <= broadcast_limit:
-            return drop_dominated(out, rest, dims, broadcast_b=True)
-        keyed = rest.withColumn("_s", _order_value(rest, dims))
-        inside = prefix_chunk(keyed, dims, n, broadcast_limit)
-        chunk = materialize(keyed.where(inside).select(*dims))
-        out = materialize(drop_dominated(out, chunk, dims, broadcast_b=True))
-        rest = materialize(keyed.where(~inside).select(*dims))
-        n = rest.count()
-    return out
+    if sky_b.count() <= broadcast_limit:
+        return drop_dominated_by_small(a, sky_b, dims)
+    points = complete_points(a.select(*dims), dims).distinct()
+    beaten = compare_in_pieces(points, sky_b, dims, "_beaten", piece_rows=broadcast_limit).where("_beaten > 0")
+    return a.join(beaten.select(*dims), dims, "left_anti")
 
 
 def kernel_column(tbl: pa.Table, name: str) -> np.ndarray:
@@ -59,53 +45,9 @@ def kernel_column(tbl: pa.Table, name: str) -> np.ndarray:
     return arr
 
 
-def _collect_columns(df: DataFrame, names: Sequence[str]) -> list[np.ndarray]:
-    tbl = df.select(*names).toArrow()
-    return [kernel_column(tbl, n) for n in names]
-
-
-def build_chunks(build: DataFrame, names: Sequence[str], size: int):
-    """Yield the build side as NumPy arrays, about ``size`` rows at a time.
-
-    Each chunk is brought to the driver once to be broadcast, so it must be
-    bounded: the build side is materialised, counted and split by a hash of
-    its columns into enough parts.
-    """
-    build = materialize(build.select(*names))
-    n = build.count()
-    if n <= size:
-        yield _collect_columns(build, names)
-        return
-    parts = -(-n // size)
-    keyed = materialize(build.withColumn("_c", F.pmod(F.xxhash64(*names), F.lit(parts))))
-    for c in range(parts):
-        yield _collect_columns(keyed.where(F.col("_c") == c), names)
-
-
-def _stat_pass(frame: DataFrame, dims: Sequence[str], bc, how: str, col: str) -> DataFrame:
-    schema = T.StructType(frame.schema.fields + [T.StructField(col, T.LongType(), True)])
-    arrow_field = pa.field(col, pa.int64())
-
-    def run(batches):
-        bd, bv = bc.value
-        for batch in batches:
-            tbl = pa.Table.from_batches([batch])
-            pcols = [kernel_column(tbl, d) for d in dims]
-            if how == "count_dominators":
-                vals = pa.array(kernel.dominance_count(bd, pcols, "dominated_by"), pa.int64())
-            elif how == "count_dominated":
-                vals = pa.array(kernel.dominance_count(bd, pcols, "dominates"), pa.int64())
-            else:
-                vals = pa.array(list(kernel.dominance_min(bd, pcols, bv)), pa.int64())
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + [vals],
-                                             schema=batch.schema.append(arrow_field))
-
-    return frame.mapInArrow(run, schema)
-
-
 def dominance_stat(probe: DataFrame, build: DataFrame, dims: Sequence[str], out_col: str,
                    how: str = "count_dominators", build_value: str | None = None,
-                   chunk_rows: int = PROBE_CHUNK) -> DataFrame:
+                   chunk_rows: int | None = None) -> DataFrame:
     """Add ``out_col`` to every row of ``probe`` from the points of ``build``.
 
     ``how`` is one of:
@@ -115,35 +57,23 @@ def dominance_stat(probe: DataFrame, build: DataFrame, dims: Sequence[str], out_
     * ``min_dominator``: the least ``build_value`` (an integer column) among
       build points that dominate the row, null when none does.
 
-    Build points should be distinct.  The build side is broadcast in chunks
-    of about ``chunk_rows`` rows, one pass each; passes fold into the column
-    by a sum or a minimum and are materialised in between.
+    The rows of each side should be distinct.  ``chunk_rows`` bounds the build
+    points that a task compares with at once; it never changes the result.
     """
     if how not in ("count_dominators", "count_dominated", "min_dominator"):
         raise ValueError(f"unknown dominance statistic {how!r}")
-    if how == "min_dominator" and not build_value:
-        raise ValueError("min_dominator needs build_value")
-    dims = list(dims)
-    ship_package(probe.sparkSession)
-    sc = probe.sparkSession.sparkContext
-    names = dims + ([build_value] if build_value else [])
-    result = None
-    for cols in build_chunks(build, names, chunk_rows):
-        bval = cols[len(dims)].astype(np.int64) if build_value else None
-        bc = sc.broadcast((cols[:len(dims)], bval))
-        if result is None:
-            result = _stat_pass(probe, dims, bc, how, out_col)
-            continue
-        step = _stat_pass(result, dims, bc, how, "_part")
-        if how == "min_dominator":
-            merged = F.least(F.col(out_col), F.col("_part"))
-        else:
-            merged = F.col(out_col) + F.col("_part")
-        result = materialize(step.withColumn(out_col, merged).drop("_part"))
-    if result is None:
-        empty = F.lit(None).cast("bigint") if how == "min_dominator" else F.lit(0).cast("bigint")
-        return probe.withColumn(out_col, empty)
-    return result
+    if how == "min_dominator":
+        if not build_value:
+            raise ValueError("min_dominator needs build_value")
+        return compare_in_pieces(probe, build, dims, out_col, "min", build_value, piece_rows=chunk_rows)
+    if how == "count_dominators":
+        return compare_in_pieces(probe, build, dims, out_col, piece_rows=chunk_rows)
+    # With all signs turned, the points that a row dominates are those that dominate it.
+    turned = [f"_turned_{d}" for d in dims]
+    signs = {t: (-F.col(d).cast("long") if build.schema[d].dataType.typeName() in ("byte", "short", "integer", "long") else -F.col(d))
+             for t, d in zip(turned, dims)}
+    found = compare_in_pieces(probe.withColumns(signs), build.withColumns(signs), turned, out_col, piece_rows=chunk_rows)
+    return found.drop(*turned)
 
 
 BLOCK_ROWS = 50_000

@@ -38,6 +38,7 @@ from ..functions.cells import cell_of, cell_count
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
 from .kernel import dominance_any, peel_layers, skyline_index, skyline_index_by
+from .pieces import PIECE_ROWS, merge_in_pieces
 
 CHUNK_ROWS = 200_000
 BROADCAST_LIMIT = 100_000
@@ -203,92 +204,19 @@ def drop_dominated_by_small(a: DataFrame, b: DataFrame, dims: Sequence[str]) ->
     return a.mapInArrow(run, a.schema)
 
 
-_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
-
-
-def _order_value(df: DataFrame, dims: Sequence[str]) -> Column:
-    """The coordinate sum, a linear extension of dominance: a dominating
-    point never has a larger sum.  Integer coordinates are summed exactly as
-    decimals, so there a dominating point's sum is strictly smaller."""
-    types = dict(df.dtypes)
-    exact = all(types[d] in _INTEGRAL for d in dims)
-    total = None
-    for d in dims:
-        x = F.col(d).cast("decimal(38,0)" if exact else "double")
-        total = x if total is None else total + x
-    return total
-
-
-def prefix_chunk(rest: DataFrame, dims: Sequence[str], n: int, limit: int) -> Column:
-    """A predicate over ``rest`` (distinct points, ``n`` of them, with the
-    ``_s`` column of ``_order_value``) that selects between 1 and ``limit``
-    rows forming a prefix of the order ``(_s, dims...)``.
-
-    That order is a linear extension of dominance, so a prefix holds every
-    dominator of its points: its skyline is final.  Thresholds come from
-    ``percentile_approx`` and are checked with exact counts, so the choice is
-    distributed and no rows are sorted into one task.  When one value of a
-    key holds more rows than fit, the prefix descends into that tie on the
-    next key; all keys tied means one distinct point.
-    """
-    keys = ["_s", *dims]
-    before = F.lit(False)
-    level = F.lit(True)
-    taken = 0
-    size = n
-    for j, k in enumerate(keys):
-        room = limit - taken
-        frac = min(1.0, room / max(size, 1)) / 2
-        scope = rest.where(level)
-        while True:
-            t = scope.agg(F.percentile_approx(k, frac, 10_000).alias("t")).first()["t"]
-            lit_t = F.lit(t).cast(rest.schema[k].dataType)
-            got = scope.agg(F.count(F.when(F.col(k) <= lit_t, 1)).alias("le"),
-                            F.count(F.when(F.col(k) < lit_t, 1)).alias("lt")).first()
-            if got["le"] <= room:
-                return before | (level & (F.col(k) <= lit_t))
-            if 0 < got["lt"] and (got["lt"] == room or j == len(keys) - 1):
-                return before | (level & (F.col(k) < lit_t))
-            if got["lt"] < room:
-                # Everything below the tied value fits with room to spare;
-                # the tie does not, so descend into it.
-                break
-            frac /= 4
-        before = before | (level & (F.col(k) < lit_t))
-        taken += got["lt"]
-        size = got["le"] - got["lt"]
-        level = level & (F.col(k) == lit_t)
-    return before | level
-
-
 def merge_global(candidates: DataFrame, dims: Sequence[str],
                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Exact skyline of a candidate set, distributed and with bounded broadcasts.
 
-    Candidates are materialised once.  While more than ``broadcast_limit``
-    remain, a prefix of at most ``broadcast_limit`` points in a linear
-    extension of dominance is split off (``prefix_chunk``): nothing outside it
-    can dominate a point in it, so its own skyline is final, and that skyline
-    is broadcast to filter the remaining candidates.
+    Candidates are materialised once.  Up to ``broadcast_limit`` of them are
+    broadcast and tested against each other; more are compared in pieces of at
+    most that size, in a fixed number of jobs.
     """
     dims = list(dims)
     rest = materialize(candidates.select(*dims).distinct())
-    n = rest.count()
-    finals = []
-    while n > broadcast_limit:
-        keyed = rest.withColumn("_s", _order_value(rest, dims))
-        inside = prefix_chunk(keyed, dims, n, broadcast_limit)
-        chunk = materialize(keyed.where(inside).select(*dims))
-        chunk_sky = materialize(drop_dominated_by_small(chunk, chunk, dims))
-        finals.append(chunk_sky)
-        remaining = keyed.where(~inside).select(*dims)
-        rest = materialize(drop_dominated_by_small(remaining, chunk_sky, dims))
-        n = rest.count()
-    finals.append(drop_dominated_by_small(rest, rest, dims))
-    out = finals[0]
-    for f in finals[1:]:
-        out = out.unionByName(f)
-    return out
+    if rest.count() > broadcast_limit:
+        return merge_in_pieces(rest, dims, min(broadcast_limit, PIECE_ROWS))
+    return drop_dominated_by_small(rest, rest, dims)
 
 
 KEY_BLOCK_ROWS = 50_000
