@@ -150,6 +150,49 @@ def epoch_snapshots(points: DataFrame, dims: Sequence[str], epoch_col: str,
     return skyline(pts, dims, by=[*by, epoch_col], **skyline_options)
 
 
+#: Epochs, or groups of them, that one step down the tree of time tells apart.
+BRANCHES = 16
+
+
+def skyline_while_present(points: DataFrame, dims: Sequence[str], start: str, end: str, out_col: str = "epoch") -> DataFrame:
+    """For every epoch, the skyline of the points present in it: rows ``(out_col, dims)``.
+
+    A point is present from epoch ``start`` (from 1; null: never) until before ``end`` (null: for good), so
+    it may come back once all that beat it have gone.
+
+    Epochs are grouped in a tree.  A point is stored with the largest groups that lie within its time,
+    and each group's skyline is made of its own points and the skyline of the group above.  So a
+    long-lived point that is beaten for long is dropped once, not once for each epoch.
+    """
+    dims = list(dims)
+    here = points.where(F.col(start).isNotNull()).select(F.col(start).alias("_s"), F.col(end).alias("_t"), *dims)
+    last = here.agg(F.max(F.greatest("_s", F.col("_t") - 1))).first()[0] or 0
+    here = here.withColumn("_t", F.coalesce("_t", F.lit(last + 1))).where(F.col("_s") < F.col("_t"))
+    width = 1
+    while width * BRANCHES <= last:
+        width *= BRANCHES
+    found = None
+    while width:
+        def groups(size: int) -> tuple[Column, Column]:
+            """The first group of that size within a point's time, and the one after the last."""
+            return F.ceil(F.col("_s") / size), F.floor(F.col("_t") / size)
+
+        (first, after), (above, after_above) = groups(width), groups(width * BRANCHES)
+        inside = (above < after_above) if found is not None else F.lit(False)
+
+        def run(a: Column, b: Column) -> Column:
+            return F.when(a < b, F.sequence(a, b - 1)).otherwise(F.array().cast("array<bigint>"))
+
+        own = F.when(inside, F.concat(run(first, above * BRANCHES), run(after_above * BRANCHES, after))).otherwise(run(first, after))
+        level = here.select(F.explode(own).alias("_g"), *dims)
+        if found is not None:
+            children = F.sequence(F.col("_g") * BRANCHES, F.least(F.col("_g") * BRANCHES + BRANCHES - 1, F.lit(last // width)))
+            level = level.unionByName(found.select(F.explode(children).alias("_g"), *dims))
+        found = skyline(level, dims, by=["_g"])
+        width //= BRANCHES
+    return found.withColumnRenamed("_g", out_col)
+
+
 def order_buckets(df: DataFrame, order: Column, buckets: int = 64, out_col: str = "_bucket") -> DataFrame:
     """Bucket rows by an order value using approximate quantiles, so buckets
     are non-decreasing in the order and roughly equal in size."""

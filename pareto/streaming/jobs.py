@@ -12,7 +12,9 @@ checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 from ..functions.text import render_point
 from ..operators.skyline import skyline
 from ..plans.offers import MEASURES, normalized_region
+from ..plans.settings import require_valid
 from ..plans.snapshots import REQUEST_COLUMNS
 from ..session import scratch_path
 from ..sources.records import parse_records, valid_points
@@ -34,13 +37,18 @@ from ..sources.streams import (
 from ..sources.tables import read_table
 from ..sources.topics import SERVICE_TOPICS, TopicSpec, topic
 from .frontier import FrontierStore
-from .stateful import ProgressiveSkylineJob, latest_versions, progressive_skyline_by_key, running_skyline
-from .triggered import TriggeredSkylineJob
+from .stateful import ProgressiveSkylineJob, latest_versions, running_skyline
+from .triggered import LatestReadingJob, RecentSkylineJob, TriggeredSkylineJob
 
 D4 = topic("svc.qos.d4")
 POINT_FILES = "point_messages*.parquet"
 REQUEST_FILES = "snapshot_requests*.parquet"
 OFFER_FILES = "service_offers*.parquet"
+T4 = TopicSpec("svc.qos.t4", 4, 1_000_000_000)
+TRADEOFF_FILES = "tradeoff_messages*.parquet"
+TRADEOFF_REQUEST_FILES = "tradeoff_requests*.parquet"
+#: Submitted jobs that run side by side.
+JOBS_AT_ONCE = 4
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -109,7 +117,73 @@ def triggered_skyline_stream(spark: SparkSession, base_dir: str, strategy: str =
     q = job.start(_records(spark, base_dir, max_files_per_trigger), _requests(spark, base_dir, max_files_per_trigger),
                   f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
-    return job.published().select(*REQUEST_COLUMNS, *spec.columns, "msg_key", "value")
+    return job.published().select(F.col("request_partition").cast("int"), *REQUEST_COLUMNS[1:], *spec.columns, "msg_key", "value")
+
+
+def _run_job(job: TriggeredSkylineJob, records: DataFrame, requests: DataFrame, work: str) -> DataFrame:
+    """What a job has published once it has read all that is there."""
+    job.start(records, requests, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return job.published()
+
+
+def recent_points_skyline_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer every request with the skyline of the points received in the last 24 hours."""
+    work = _work(spark, "recent", work_dir)
+    job = RecentSkylineJob(spark, D4, f"{work}/out", f"{work}/state", f"{work}/quarantine")
+    out = _run_job(job, _records(spark, base_dir, max_files_per_trigger), _requests(spark, base_dir, max_files_per_trigger), work)
+    return out.select(F.col("request_partition").cast("int"), "request_offset", "request_ts", *D4.columns)
+
+
+def latest_reading_skyline_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer every request with the producers whose newest reading no other's newest beats."""
+    work = _work(spark, "latest-reading", work_dir)
+    job = LatestReadingJob(spark, D4, f"{work}/out", f"{work}/state", f"{work}/quarantine")
+    out = _run_job(job, _records(spark, base_dir, max_files_per_trigger), _requests(spark, base_dir, max_files_per_trigger), work)
+    return out.select(F.col("request_partition").cast("int"), "request_offset", F.col("producer").alias("msg_key"), *D4.columns)
+
+
+def skyline_anticorrelated_points_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The service job on a topic where more than half of all points are on the skyline."""
+    work = _work(spark, "tradeoffs", work_dir)
+    job = TriggeredSkylineJob(spark, T4, f"{work}/out", f"{work}/state", f"{work}/quarantine", strategy="angle", splits=2, max_value=T4.max_value)
+    wide = {s: T.StructType([T.StructField(f.name, T.LongType() if f.name == "kafka_partition" else f.dataType) for f in schema.fields])
+            for s, schema in (("points", RECORD_SCHEMA), ("requests", REQUEST_SCHEMA))}
+    out = _run_job(job, read_record_stream(spark, base_dir, TRADEOFF_FILES, wide["points"]),
+                   read_record_stream(spark, base_dir, TRADEOFF_REQUEST_FILES, wide["requests"]), work)
+    return out.select(*REQUEST_COLUMNS, *T4.columns)
+
+
+def submitted_jobs_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None, at_once: int = JOBS_AT_ONCE) -> DataFrame:
+    """Run every submitted job whose settings are valid, each with its own topics, state and
+    output, and return the messages of all.
+
+    An invalid submission starts nothing; ``refused`` in the work folder names the reason.
+    """
+    work = _work(spark, "submitted", work_dir)
+    submitted = read_table(spark, base_dir, "job_settings")
+    accepted, refused = [], []
+    # Submissions are few: people make them.
+    for row in submitted.collect():
+        try:
+            require_valid(submitted, row["setting_id"])
+            accepted.append(row)
+        except ValueError as error:
+            refused.append((row["setting_id"], str(error)))
+    spark.createDataFrame(refused, "setting_id long, reason string").coalesce(1).write.mode("overwrite").parquet(f"{work}/refused")
+
+    def run(row) -> DataFrame:
+        own = f"{work}/{row['setting_id']}"
+        job = TriggeredSkylineJob(spark, TopicSpec(row["input_topic"], row["dims"], row["max_value"]), f"{own}/out", f"{own}/state", f"{own}/quarantine",
+                                  trigger_topic=row["trigger_topic"], strategy=row["strategy"], splits=row["splits"], max_value=row["max_value"])
+        return _run_job(job, _records(spark, base_dir), _requests(spark, base_dir), own).select(
+            F.lit(row["setting_id"]).alias("setting_id"), F.lit(row["output_topic"]).alias("output_topic"), "msg_key", "value")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        outputs = list(pool.map(run, accepted))
+    nothing = spark.createDataFrame([], "setting_id long, output_topic string, msg_key string, value string")
+    return reduce(DataFrame.unionByName, outputs, nothing)
 
 
 def triggered_skyline_angle_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +222,7 @@ def triggered_skyline_all_topics_stream(spark: SparkSession, base_dir: str, topi
     out = None
     for spec, job in jobs:
         rows = job.published().select(
-            F.lit(spec.name).alias("topic"), "request_partition", "request_offset",
+            F.lit(spec.name).alias("topic"), F.col("request_partition").cast("int"), "request_offset",
             *[(F.col(f"x{i}") if i < spec.dims else F.lit(None).cast("bigint")).alias(f"x{i}") for i in range(4)])
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -169,34 +243,28 @@ def _valid_point_stream(spark, base_dir, spec: TopicSpec = D4, max_files=None) -
         "msg_key", "kafka_partition", "kafka_offset", "ingest_ts", *spec.columns)
 
 
+ARRIVAL = ["ingest_ts", "kafka_partition", "kafka_offset"]
+
+
+def _progressive(spark: SparkSession, base_dir: str, work: str, by: list[str], max_files: int | None) -> DataFrame:
+    job = ProgressiveSkylineJob(spark, D4.columns, ARRIVAL, f"{work}/out", by)
+    points = _valid_point_stream(spark, base_dir, max_files=max_files)
+    for key in by:
+        points = points.where(F.col(key).isNotNull())
+    job.start(points, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return job.published().select(*by, "kafka_partition", "kafka_offset", "ingest_ts", *D4.columns)
+
+
 def progressive_skyline_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit every record at once unless an earlier record dominates it."""
-    work = _work(spark, "progressive", work_dir)
-    dims = D4.columns
-    order = ["ingest_ts", "kafka_partition", "kafka_offset"]
-
-    def prepare(batch):
-        return batch.dropDuplicates(["kafka_partition", "kafka_offset"]).select(
-            "kafka_partition", "kafka_offset", "ingest_ts", *dims)
-
-    job = ProgressiveSkylineJob(spark, dims, order, f"{work}/out", f"{work}/state", prepare)
-    q = job.start(_valid_point_stream(spark, base_dir, max_files=max_files_per_trigger), f"{work}/checkpoint",
-                  available_now=True)
-    q.awaitTermination()
-    return _published_records(spark, f"{work}/out").select("kafka_partition", "kafka_offset", "ingest_ts", *dims)
+    return _progressive(spark, base_dir, _work(spark, "progressive", work_dir), [], max_files_per_trigger)
 
 
 def progressive_skyline_per_source_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Progressive skyline kept separately per producer key."""
-    work = _work(spark, "progressive-by-key", work_dir)
-    dims = D4.columns
-    pts = _valid_point_stream(spark, base_dir, max_files=max_files_per_trigger).where(F.col("msg_key").isNotNull())
-    out = progressive_skyline_by_key(pts, dims, ["msg_key"], ["ingest_ts", "kafka_partition", "kafka_offset"])
-    _run_batches(out, f"{work}/out", f"{work}/checkpoint")
-    return _published_records(spark, f"{work}/out").select(
-        "msg_key", "kafka_partition", "kafka_offset", "ingest_ts", *dims)
+    return _progressive(spark, base_dir, _work(spark, "progressive-by-key", work_dir), ["msg_key"], max_files_per_trigger)
 
 
 def running_skyline_per_source_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,

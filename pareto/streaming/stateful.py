@@ -7,14 +7,9 @@ The batch is first reduced per partition (``local_skyline`` works on a
 stream too), so a key with heavy traffic hands the state function only its
 batch survivors.
 
-``progressive_skyline_by_key`` emits a record on arrival unless an earlier
-record of its key dominates it, and never retracts.  Within a batch a key's
-records are ordered, tested against the stored frontier, and the survivors
-against earlier survivors.
-
-``ProgressiveSkylineJob`` is the unkeyed form: it runs the batch progressive
-plan per micro-batch in ``foreachBatch`` against a versioned frontier table,
-so no single state group has to hold the whole stream.
+``ProgressiveSkylineJob`` emits a record on arrival unless an earlier record
+dominates it.  It runs the batch progressive plan per micro-batch in
+``foreachBatch``, so no single state group has to hold a whole key.
 """
 
 from __future__ import annotations
@@ -28,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import kernel
-from ..operators.skyline import local_skyline, skyline
+from ..operators.skyline import local_skyline
 from ..operators.snapshots import progressive_skyline
 from ..session import ship_package
-from .frontier import FrontierStore
 
 
 def _state_schema(dims: Sequence[str], payload: str | None) -> T.StructType:
@@ -110,74 +104,38 @@ def latest_versions(versions: DataFrame, by: Sequence[str]) -> DataFrame:
     return versions.join(newest, cond, "left_semi")
 
 
-def progressive_skyline_by_key(stream: DataFrame, dims: Sequence[str], by: Sequence[str],
-                               order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Records no earlier record of the same key dominates, in append mode.
+class ProgressiveSkylineJob:
+    """Emits each record of a stream that no earlier record beats, for each ``by`` key.
 
-    ``order`` columns order records (strictly smaller is earlier); ``carry``
-    columns are passed through.  State per key is its current frontier.
+    Records may arrive out of order: each is tested against those that come before it by
+    ``order``, whenever they arrived.  What has been emitted is all the state there is, as
+    something emitted beats whatever another record beats.  A late record may beat
+    one that is out already; ``published`` leaves that one out.
     """
-    dims = list(dims)
-    by = list(by)
-    order = list(order)
-    ship_package(stream.sparkSession)
-    passthrough = [c for c in dict.fromkeys([*order, *carry]) if c not in by]
-    s = stream.select(*by, *passthrough, *[F.col(d).cast("bigint").alias(d) for d in dims])
-    out_schema = T.StructType([s.schema[c] for c in by + passthrough] + [T.StructField(d, T.LongType()) for d in dims])
-    state_schema = _state_schema(dims, None)
-
-    def update(key, pdfs, state):
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.drop_duplicates(subset=passthrough).sort_values(order, kind="stable").reset_index(drop=True)
-        version = 0
-        front = [np.zeros(0, dtype=np.int64) for _ in dims]
-        if state.exists:
-            old = state.get
-            version = old[0]
-            front = [np.asarray(v, dtype=np.int64) for v in old[1:]]
-        pts = [batch[d].to_numpy(dtype=np.int64) for d in dims]
-        alive = ~kernel.dominance_any(front, pts)
-        surv = batch[alive].reset_index(drop=True)
-        spts = [surv[d].to_numpy(dtype=np.int64) for d in dims]
-        # Rank by the full order; equal order tuples are not earlier than each other.
-        rank = surv.groupby(order, sort=True, dropna=False).ngroup().to_numpy()
-        beaten = kernel.dominance_any(spts, spts, rank, rank)
-        emitted = surv[~beaten]
-        merged = [np.concatenate([f, p]) for f, p in zip(front, pts)]
-        idx = kernel.skyline_index(merged) if len(merged[0]) else np.zeros(0, dtype=np.int64)
-        state.update(tuple([version + 1] + [m[idx].tolist() for m in merged]))
-        yield emitted[[f.name for f in out_schema.fields]]
-
-    return s.groupBy(*by).applyInPandasWithState(update, out_schema, state_schema, "append", "NoTimeout")
 
-
-class ProgressiveSkylineJob:
-    """Unkeyed progressive skyline over a record stream, per micro-batch."""
-
-    def __init__(self, spark: SparkSession, dims: Sequence[str], order: Sequence[str], out_dir: str,
-                 state_dir: str, prepare):
+    def __init__(self, spark: SparkSession, dims: Sequence[str], order: Sequence[str], out_dir: str, by: Sequence[str] = ()):
         self.spark = spark
         self.dims = list(dims)
         self.order = list(order)
+        self.by = list(by)
         self.out_dir = out_dir.rstrip("/")
-        self.prepare = prepare
-        schema = T.StructType([T.StructField(c, T.LongType()) for c in self.dims])
-        self.frontier = FrontierStore(spark, f"{state_dir.rstrip('/')}/frontier", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            recs = self.prepare(batch)
-            prior = self.frontier.read(batch_id - 1 if batch_id > 0 else None)
-            out = progressive_skyline(recs, self.dims, self.order, prior=prior)
-            out.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
-            both = prior.unionByName(recs.select(*self.dims))
-            self.frontier.write(skyline(both, self.dims), batch_id)
-        finally:
-            batch.unpersist()
+        names = [*self.by, *self.order, *self.dims]
+        new = batch.select(*names).distinct().withColumn("_new", F.lit(True))
+        if batch_id > 0:
+            emitted = self.spark.read.parquet(self.out_dir).where(F.col("batch") < batch_id).select(*names)
+            new = new.unionByName(emitted.withColumn("_new", F.lit(False)))
+        out = progressive_skyline(new, self.dims, self.order, self.by)
+        out.where("_new").select(*names).write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
+
+    def published(self) -> DataFrame:
+        """All records emitted, each once, but for those that a late record beats."""
+        emitted = self.spark.read.parquet(self.out_dir).drop("batch").distinct()
+        return progressive_skyline(emitted, self.dims, self.order, self.by)

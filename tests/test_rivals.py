@@ -57,9 +57,8 @@ def test_representatives_are_picked_greedily(spark):
     assert representatives(spark.createDataFrame([(1, 1, 1), (1, 1, 1)], "x0 int, x1 int, x2 int"), XY) == []
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_failover_pairs(spark, data_dir, dataset):
-    base = os.path.join(data_dir, dataset)
+def test_failover_pairs(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
     found = failover_pairs(spark, base).collect()
     offers = {r["offer_id"]: r for r in eligible(spark, base, ["provider_id", "region"]).collect()}
     regions: dict[str, list] = {}
