@@ -39,9 +39,12 @@ def failed_lines(data: np.ndarray, lines: Lines) -> np.ndarray:
     echoing = (words >= 6) & (2 * lines.echoes >= words)
     failed = unpunctuated | navigation | signs | shouting | echoing
     raw = data.tobytes()
-    for match in BOILERPLATE.finditer(raw):
-        line = np.searchsorted(lines.starts, match.start(), side="right") - 1
-        failed[line] |= words[line] < 30
+    # Each text is searched on its own, as a word at its edge may go on in the next.
+    for text in np.flatnonzero(np.diff(lines.first)):
+        first, last = lines.first[text], lines.first[text + 1] - 1
+        for match in BOILERPLATE.finditer(raw[lines.starts[first]:lines.ends[last]]):
+            line = first + np.searchsorted(lines.starts[first:last + 1], lines.starts[first] + match.start(), side="right") - 1
+            failed[line] |= words[line] < 30
     return failed
 
 

@@ -65,6 +65,7 @@ def measure_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
 
     echo = np.zeros(len(hashes), bool)
     echo[1:] = hashes[1:] == hashes[:-1]
+    echo[first_word[first_word < len(echo)]] = False  # the word before is another text's
     three, begin = windows(hashes, first_word, 3)
     again = repeated(three, begin)
     # Windows of texts with fewer than three words can't repeat, so a window's words are whole.
