@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -97,7 +98,6 @@ def _sketch(trees: int):
 
 _SKETCH_TYPE = StructType([StructField("size", LongType()), StructField("set_id", BinaryType()),
                            StructField("roots", ArrayType(LongType())), StructField("sketch", BinaryType())])
-_SET_ID_TYPE = StructType([StructField("set_id", BinaryType())])
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
@@ -219,6 +219,35 @@ def _linked(numerator: int, denominator: int):
     return run
 
 
+def _marks(teams: DataFrame) -> np.ndarray:
+    """A table of fixed size that marks the sets of all teams, and few others, by their first three bytes."""
+    place = F.conv(F.hex(F.substring("set_id", 1, 3)), 16, 10).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)))
+    found = teams.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = np.zeros(1 << 21, np.uint8)
+    marks[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return marks
+
+
+def _marked_texts(marks: Broadcast):
+    """The texts whose set is marked, with its identity as in the sketches; the others are
+    dropped here, before any text is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ids = [], []
+            for lo, _, data, bounds in text_slices(batch.column("text")):
+                shingles, first = windows(*hash_words(data, bounds, FOLDED_TOKENS), SHINGLE_WORDS)
+                for i in np.flatnonzero(np.diff(first)):
+                    own = _set_id(np.unique(shingles[first[i]:first[i + 1]])).tobytes()
+                    place = int.from_bytes(own[:3], "big")
+                    if marks.value[place >> 3] >> (place & 7) & 1:
+                        rows.append(lo + int(i))
+                        ids.append(own)
+            yield pa.RecordBatch.from_arrays([batch.column("text").take(pa.array(rows, pa.int64())), pa.array(ids, pa.binary())], ["text", "set_id"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 85,
                     recall: float = 0.99999) -> DataFrame:
     """Connected groups of documents whose shingle sets have a Jaccard similarity
@@ -242,7 +271,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     teams = stored(nodes.select("node", "set_id", "size", "sketch").repartition("node").sortWithinPartitions("node")
                    .mapInArrow(_alike(percent / 100), "team long, set_id binary").distinct(), "teams")
 
-    named = with_result(given, "s", _SET_ID_TYPE, _identity, keep=["text"]).select("text", F.col("s.set_id").alias("set_id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_marks(teams))
+    named = given.select("text").mapInArrow(_marked_texts(wanted), "text string, set_id binary")
     texts = named.join(teams.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
     links = teams.join(texts, "set_id").select("team", "set_id", "text").repartition("team").sortWithinPartitions("team") \
                  .mapInArrow(_linked(percent, 100), "a binary, b binary")
@@ -257,17 +287,6 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
                                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _identity(column: pa.Array) -> pa.Array:
-    """The identity of each text's shingle set, as in the sketches."""
-    ids = []
-    for _, _, data, bounds in text_slices(column):
-        shingles, first = windows(*hash_words(data, bounds, FOLDED_TOKENS), SHINGLE_WORDS)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            own = np.unique(shingles[a:b])
-            ids.append(_set_id(own).tobytes())
-    return pa.StructArray.from_arrays([pa.array(ids, pa.binary())], ["set_id"])
-
-
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it stands for the group."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
