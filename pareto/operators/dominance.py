@@ -1,12 +1,5 @@
-"""Dominance relations between two point sets, and dominance statistics.
-
-``filter_dominated`` is the table-level form of a dominance test: the rows of
-one set that nothing in another set dominates.  The other set is first
-reduced to its skyline (anything it dominates, its skyline dominates too),
-and broadcast if that is small.
-
-The statistics (how many points dominate a point, how many it dominates, the
-earliest dominator) and larger sets are compared piece by piece, see ``pieces``.
+"""Dominance statistics: how many points dominate a point, how many it dominates,
+and its earliest dominator.  Large sets are compared piece by piece, see ``pieces``.
 """
 
 from __future__ import annotations
@@ -22,20 +15,7 @@ from pyspark.sql import types as T
 from ..session import materialize, ship_package
 from . import kernel
 from .pieces import compare_in_pieces
-from .skyline import BROADCAST_LIMIT, complete_points, drop_dominated_by_small, skyline
-
-
-def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
-                     broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Rows of ``a`` that no point of ``b`` dominates.  Equal points do not
-    dominate each other, so a row of ``a`` equal to a point of ``b`` stays."""
-    dims = list(dims)
-    sky_b = materialize(skyline(b, dims))
-    if sky_b.count() <= broadcast_limit:
-        return drop_dominated_by_small(a, sky_b, dims)
-    points = complete_points(a.select(*dims), dims).distinct()
-    beaten = compare_in_pieces(points, sky_b, dims, "_beaten", piece_rows=broadcast_limit).where("_beaten > 0")
-    return a.join(beaten.select(*dims), dims, "left_anti")
+from .skyline import complete_points
 
 
 def kernel_column(tbl: pa.Table, name: str) -> np.ndarray:

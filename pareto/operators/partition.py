@@ -3,9 +3,7 @@
 ``grid_prune`` discards whole grid boxes that cannot hold a skyline point:
 a box is shadowed when an occupied box is strictly lower on every axis,
 because every point there is then dominated (slab indices are monotone in the
-coordinates).  The test runs on the occupied boxes only, a table bounded by
-the number of cells rather than by the data, and the points are then
-filtered by an equi-join on the cell id.
+coordinates).
 """
 
 from __future__ import annotations
@@ -15,37 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cells import bucket, check_strategy
-
-# Occupied boxes are compared pairwise; past this many cells the comparison
-# costs more than it saves and the caller should skip pruning.
-MAX_PRUNE_CELLS = 1 << 20
-
-
-def with_boxes(points: DataFrame, dims: Sequence[str], splits: int, max_value: int) -> DataFrame:
-    """Add per-axis slab indices ``_b0 ..`` and the grid ``cell`` id."""
-    d = len(dims)
-    idx = {f"_b{i}": bucket(F.col(c), max_value, splits) for i, c in enumerate(dims)}
-    out = points.withColumns(idx)
-    cell = F.lit(0).cast("bigint")
-    for i in range(d):
-        cell = cell + F.col(f"_b{i}") * F.lit(splits ** (d - 1 - i))
-    return out.withColumn("cell", cell)
+from ..functions.cells import cell_of
+from .skyline import drop_shadowed
 
 
 def grid_prune(points: DataFrame, dims: Sequence[str], splits: int, max_value: int) -> DataFrame:
     """Points (with their grid ``cell``) whose box no occupied box shadows."""
-    cells = check_strategy("grid", len(dims), splits)
-    if cells > MAX_PRUNE_CELLS:
-        raise ValueError(f"{cells} grid cells are too many to prune; use fewer splits")
-    boxed = with_boxes(points, dims, splits, max_value)
-    d = len(dims)
-    occupied = boxed.select("cell", *[f"_b{i}" for i in range(d)]).distinct()
-    lower = occupied.select(*[F.col(f"_b{i}").alias(f"_o{i}") for i in range(d)])
-    cond = None
-    for i in range(d):
-        c = F.col(f"_o{i}") < F.col(f"_b{i}")
-        cond = c if cond is None else cond & c
-    shadowed = occupied.join(F.broadcast(lower), cond, "left_semi").select("cell")
-    kept = boxed.join(F.broadcast(shadowed), "cell", "left_anti")
-    return kept.select(*dims, "cell")
+    cell = cell_of("grid", [F.col(d) for d in dims], splits, max_value)
+    return drop_shadowed(points.select(*dims, cell.alias("cell")), dims, splits, max_value)

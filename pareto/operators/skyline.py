@@ -34,11 +34,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.cells import cell_of, cell_count
+from ..functions.cells import bucket, cell_count, cell_of
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
 from .kernel import dominance_any, peel_layers, skyline_index, skyline_index_by
-from .pieces import PIECE_ROWS, merge_in_pieces
+from .pieces import PIECE_ROWS, compare_in_pieces, merge_in_pieces
 
 CHUNK_ROWS = 200_000
 BROADCAST_LIMIT = 100_000
@@ -354,6 +354,8 @@ def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy
     _check_dims(df, dims)
     pts = complete_points(df.select(*by, *dims), dims)
     cand = local_skyline(pts, dims, by)
+    if strategy == "grid" and not by and splits > 1 and max_value:
+        cand = drop_shadowed(materialize(cand), dims, splits, max_value, broadcast_limit)
     if strategy is not None:
         cand = cell_skyline(cand, dims, by, strategy, splits, max_value)
     if by:
@@ -361,6 +363,38 @@ def skyline(df: DataFrame, dims: Sequence[str], by: Sequence[str] = (), strategy
     return merge_global(cand, dims, broadcast_limit)
 
 
+def filter_dominated(a: DataFrame, b: DataFrame, dims: Sequence[str],
+                     broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Rows of ``a`` that no point of ``b`` dominates.  Equal points do not
+    dominate each other, so a row of ``a`` equal to a point of ``b`` stays.
+
+    ``b`` is first reduced to its skyline, as anything it dominates, its skyline
+    dominates too.  That is broadcast if it is small, and else compared in pieces.
+    """
+    dims = list(dims)
+    sky_b = materialize(skyline(b, dims))
+    if sky_b.count() <= broadcast_limit:
+        return drop_dominated_by_small(a, sky_b, dims)
+    points = complete_points(a.select(*dims), dims).distinct()
+    beaten = compare_in_pieces(points, sky_b, dims, "_beaten", piece_rows=broadcast_limit).where("_beaten > 0")
+    return a.join(beaten.select(*dims), dims, "left_anti")
+
+
+def drop_shadowed(points: DataFrame, dims: Sequence[str], splits: int, max_value: int,
+                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Rows of ``points`` whose grid box no other box shadows.
+
+    An occupied box that is lower on every axis shadows a box: each of its points
+    dominates all points there.  Only the lowest occupied boxes, their own skyline,
+    need a look, so the cost follows them and not the number of possible boxes.
+    """
+    slabs = {f"_slab{i}": 2 * bucket(F.col(d), max_value, splits) for i, d in enumerate(dims)}
+    boxes = points.select(*(slab.alias(name) for name, slab in slabs.items()))
+    # Half a slab less, so that a box is dominated only by those lower on every axis.
+    tested = points.withColumns({name: slab - 1 for name, slab in slabs.items()})
+    return filter_dominated(tested, boxes, list(slabs), broadcast_limit).drop(*slabs)
+
+
 LAYER_DEPTH = 8
 MAX_LAYER_DEPTH = 256
 

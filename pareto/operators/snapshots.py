@@ -38,8 +38,8 @@ from pyspark.sql import types as T
 
 from ..functions.dominance import dominates_cols, keys_match
 from ..session import materialize, ship_package
-from .dominance import dominance_stat, filter_dominated, keyed_min_dominator
-from .skyline import _renamed, skyline
+from .dominance import dominance_stat, keyed_min_dominator
+from .skyline import _renamed, filter_dominated, skyline
 
 MARK_LIMIT = 1_000_000
 _B = "_b_"

@@ -31,7 +31,8 @@ def event_points(events: DataFrame) -> DataFrame:
                      & F.col("epoch").isNotNull())
 
 
-def _triggers(events: DataFrame) -> DataFrame:
+def event_triggers(events: DataFrame) -> DataFrame:
+    """``trigger_id`` of every epoch that has events."""
     return events.select((F.floor((F.dayofmonth("ts") - 1) / 8) + 1).cast("bigint").alias("trigger_id")) \
         .where(F.col("trigger_id").isNotNull()).distinct()
 
@@ -39,7 +40,7 @@ def _triggers(events: DataFrame) -> DataFrame:
 def triggered_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative snapshots: after each epoch, the skyline of everything so far."""
     events = read_table(spark, base_dir, "events")
-    triggers = _triggers(events)
+    triggers = event_triggers(events)
     last = triggers.agg(F.max("trigger_id")).collect()[0][0]
     if last is None:
         return spark.createDataFrame([], "trigger_id bigint, x0 bigint, x1 bigint, x2 bigint")

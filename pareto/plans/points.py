@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.cells import angle_cell, angles, cell_of
 from ..functions.text import render_point
 from ..operators.dominance import distinct_points as collapse_points
-from ..operators.dominance import filter_dominated
 from ..operators.partition import grid_prune as prune_grid
-from ..operators.skyline import local_skyline, merge_global, skyline
+from ..operators.skyline import filter_dominated, local_skyline, merge_global, skyline
 from ..session import materialize, scratch_path
 from ..sources.records import (
     RECORD_KEY,

@@ -110,19 +110,24 @@ class ProgressiveSkylineJob:
     Records may arrive out of order: each is tested against those that come before it by
     ``order``, whenever they arrived.  What has been emitted is all the state there is, as
     something emitted beats whatever another record beats.  A late record may beat
-    one that is out already; ``published`` leaves that one out.
+    one that is out already; ``published`` leaves that one out.  Equal records are
+    copies of one, unless ``repeats`` says that each counts.
     """
 
-    def __init__(self, spark: SparkSession, dims: Sequence[str], order: Sequence[str], out_dir: str, by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, dims: Sequence[str], order: Sequence[str], out_dir: str, by: Sequence[str] = (), repeats: bool = False):
         self.spark = spark
+        self.repeats = repeats
         self.dims = list(dims)
         self.order = list(order)
         self.by = list(by)
         self.out_dir = out_dir.rstrip("/")
 
+    def _once(self, records: DataFrame) -> DataFrame:
+        return records if self.repeats else records.distinct()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         names = [*self.by, *self.order, *self.dims]
-        new = batch.select(*names).distinct().withColumn("_new", F.lit(True))
+        new = self._once(batch.select(*names)).withColumn("_new", F.lit(True))
         if batch_id > 0:
             emitted = self.spark.read.parquet(self.out_dir).where(F.col("batch") < batch_id).select(*names)
             new = new.unionByName(emitted.withColumn("_new", F.lit(False)))
@@ -137,5 +142,5 @@ class ProgressiveSkylineJob:
 
     def published(self) -> DataFrame:
         """All records emitted, each once, but for those that a late record beats."""
-        emitted = self.spark.read.parquet(self.out_dir).drop("batch").distinct()
+        emitted = self._once(self.spark.read.parquet(self.out_dir).drop("batch"))
         return progressive_skyline(emitted, self.dims, self.order, self.by)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pareto.functions.cells import angles, cell_of, check_strategy
 from pareto.operators.partition import grid_prune
+from pareto.operators.skyline import drop_shadowed, skyline
 
 BASIC2 = [(9, 1), (3, 7), (2, 6), (5, 5), (4, 4), (7, 7), (6, 2), (1, 9)]
 
@@ -74,3 +75,15 @@ def test_grid_prune_preserves_the_skyline(spark):
     kept = {(r.x0, r.x1, r.x2) for r in grid_prune(df, ["x0", "x1", "x2"], 4, 100).collect()}
     assert kept <= set(pts)
     assert skyline_of(kept) == skyline_of(pts)
+
+
+@pytest.mark.parametrize("splits, limit", [(50, 100_000), (50, 3), (1, 100_000)])
+def test_shadowed_boxes_however_many_are_possible(spark, splits, limit):
+    rnd = random.Random(9)
+    pts = [tuple(rnd.randint(0, 999) for _ in range(4)) for _ in range(300)] + [(5, 5, 1500, -3)]
+    box = {p: [min(splits - 1, max(0, x // (1000 // splits))) for x in p] for p in pts}
+    want = {p for p in pts if not any(all(a < b for a, b in zip(o, box[p])) for o in box.values())}
+    dims = ["x0", "x1", "x2", "x3"]
+    df = spark.createDataFrame(pts, "x0 long, x1 long, x2 long, x3 long")
+    assert {tuple(r) for r in drop_shadowed(df, dims, splits, 1000, limit).collect()} == want
+    assert {tuple(r) for r in skyline(df, dims, strategy="grid", splits=splits, max_value=1000).collect()} == skyline_of(pts)

@@ -9,9 +9,9 @@ import pytest
 from brute import skyline_by_key, skyline_of
 from pyspark.sql import functions as F
 
-from pareto.operators.dominance import filter_dominated
 from pareto.operators.skyline import (
     cell_skyline,
+    filter_dominated,
     local_layers,
     local_skyline,
     merge_global,
