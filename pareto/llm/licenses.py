@@ -8,6 +8,7 @@ detections overlap, the one with the better rule stays; one inside another goes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cache
 
@@ -66,6 +67,27 @@ LICENSES = [
     ("cc-by-nc-nd", ["CC-BY-NC-ND-4.0"], r"(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)", r"creativecommons\.org/licenses/by-nc-nd/"),
     ("all-rights-reserved", ["LicenseRef-Proprietary"], r"all rights reserved", r"licenses/proprietary"),
 ]
+#: Sentences by which a license's own text or its notice in a file is known, in small letters.
+#: A space stands for anything but letters and digits, as comment marks may stand between the words.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("apache-2", "you may not use this file except in compliance with the license"),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("cc0", "has waived all copyright and related or neighboring rights"),
+]
 #: Ways of putting a license's name, from the surest to the weakest, and their confidence.
 NOTICES = [
     (r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?(?:{})", 1.0),
@@ -113,6 +135,9 @@ def rules() -> list[Rule]:
         for k, (notice, confidence) in enumerate(NOTICES):
             text = notice.replace(" ?", r"\s*+").replace(" ", r"\s++").replace("{}", spaced)
             found.append(Rule(label, f"notice:{k}", _keywords(name), re.compile(rf"(?<![a-z0-9]){text}(?![a-z0-9])".encode()), confidence))
+    for label, sentence in SENTENCES:
+        words = sentence.split()
+        found.append(Rule(label, "text", (max(words, key=len).encode(),), re.compile(rf"(?<![a-z0-9]){'[^a-z0-9]++'.join(words)}(?![a-z0-9])".encode()), 0.95))
     return sorted(found, key=lambda r: -r.confidence)
 
 
@@ -133,9 +158,11 @@ def detect(text: bytes) -> list[tuple[int, int, Rule]]:
     found.sort(key=lambda x: (-x[4].confidence, *x[:3]))
     kept: list[tuple[int, int, Rule]] = []
     for _, _, start, end, rule in found:
-        if all(end <= a or start >= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    return sorted(kept, key=lambda x: x[:2])
+        # Those kept don't overlap, so only the last one that starts before this one's end can.
+        at = bisect_left(kept, end, key=lambda x: x[0])
+        if not at or kept[at - 1][1] <= start:
+            kept.insert(at, (start, end, rule))
+    return kept
 
 
 _DETECTION = StructType([StructField("label", StringType()), StructField("rule", StringType()), StructField("start", LongType()),
