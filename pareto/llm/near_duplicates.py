@@ -9,6 +9,11 @@ Sets that look alike in a node are then compared in full.
 
 Copies count once: sets with equal content are one node of the graph, however
 many documents share it.
+
+A large group of near copies would meet in many nodes of every tree.  So the sets of
+each large root node are first compared in small blocks, all with one leader of the node in
+them.  That connects most of such a group, and the trees then only look for links
+between sets that are not connected yet.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -37,6 +42,8 @@ NODE_SETS, NODE_SHINGLES = 256, 1_000_000
 MAX_DEPTH = 6
 #: The share of inner nodes that branch by two values, not one.
 BRANCH_TWICE = 0.5
+#: The trees choose the leaders of their large nodes in so many ways.
+LEADERS = 3
 
 
 def trees_for(recall: float, similarity: float) -> int:
@@ -100,15 +107,42 @@ _SKETCH_TYPE = StructType([StructField("size", LongType()), StructField("set_id"
                            StructField("roots", ArrayType(LongType())), StructField("sketch", BinaryType())])
 
 
+def _root_nodes(sets: DataFrame) -> DataFrame:
+    """Every set in its root node of each tree."""
+    return sets.select(*(c for c in sets.columns if c not in ("roots", "sketch")), F.posexplode("roots").alias("tree", "root")) \
+               .withColumn("node", F.xxhash64("tree", "root")).drop("root")
+
+
+def _parts() -> Column:
+    """Into how many parts a node of ``n`` sets with so many ``words`` is cut to compare each exhaustively."""
+    return F.ceil(F.greatest(F.col("n") / NODE_SETS, F.col("words") / NODE_SHINGLES))
+
+
+def _led_blocks(sets: DataFrame) -> DataFrame:
+    """``(node, set_id)``: the sets of each large root node in blocks, with a leader of that node in each block.
+
+    A group of near copies has much the same root nodes in all trees, so its
+    leaders and blocks are the same ones too, and count once.
+    """
+    roots = _root_nodes(sets)
+    large = roots.groupBy("node").agg(
+        F.count("*").alias("n"), F.sum("size").alias("words"),
+        F.min(F.struct(F.xxhash64("set_id", F.col("tree") % LEADERS).alias("order"), "set_id")).alias("leader"))
+    doubled = F.pow(F.lit(2), F.ceil(F.log2(_parts()))).cast("long")
+    large = stored(large.where(_parts() > 1).select("node", F.col("leader.set_id").alias("leader"), doubled.alias("parts")), "large-nodes")
+    block = F.xxhash64("leader", "parts", "part").alias("node")
+    members = roots.join(large, "node").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts"))).select(block, "set_id")
+    leaders = large.select("leader", "parts").distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return members.union(leaders.select(block, "leader")).distinct()
+
+
 def _nodes(sets: DataFrame) -> DataFrame:
-    """``(node, set_id)`` for every node that is small enough to compare all of."""
-    level = sets.select("set_id", "size", F.posexplode("roots").alias("tree", "root")) \
-                .select("set_id", "size", F.xxhash64("tree", "root").alias("node"))
-    small = None
+    """``(node, set_id)`` for every node that is small enough to compare all of
+    and whose sets are not all connected already."""
+    level, small = _root_nodes(sets).drop("tree"), None
     for depth in range(MAX_DEPTH + 1):
-        counts = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("size").alias("words")).where("n > 1")
-        parts = F.ceil(F.greatest(F.col("n") / NODE_SETS, F.col("words") / NODE_SHINGLES))
-        level = stored(level.join(counts.select("node", parts.alias("parts")), "node"), "nodes")
+        counts = level.groupBy("node").agg(F.count("*").alias("n"), F.sum("size").alias("words"), F.min("group").alias("low"), F.max("group").alias("high"))
+        level = stored(level.join(counts.where("low < high").select("node", _parts().alias("parts")), "node"), "nodes")
         done = level.where("parts = 1").select("node", "set_id")
         small = done if small is None else small.union(done)
         large = level.where("parts > 1")
@@ -121,7 +155,7 @@ def _nodes(sets: DataFrame) -> DataFrame:
 
             twice = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1000)) < int(1000 * BRANCH_TWICE)
             level = large.join(sets.select("set_id", "sketch"), "set_id").select(
-                "set_id", "size", F.explode(F.when(twice, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node"))
+                "set_id", "size", "group", F.explode(F.when(twice, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node"))
     # Sets that agree on so many minwise values are compared block by block.
     own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
     blocks = large.select("node", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
@@ -145,19 +179,20 @@ def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _alike(similarity: float):
-    """Groups of sets that look alike within a node, named by their members, so
-    that a group found in several trees is one group."""
+    """Groups of sets that look alike within a node and are not all connected already,
+    named by their members, so that a group found in several trees is one group."""
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
-            node, size = table["node"].to_numpy(), table["size"].to_numpy()
+            node, size, group = (table[c].to_numpy() for c in ("node", "size", "group"))
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
             left, right = [], []
             for d in range(1, len(node)):
                 at = np.flatnonzero(node[d:] == node[:-d])
                 if not len(at):
                     break
+                at = at[group[at] != group[at + d]]
                 at = at[np.minimum(size[at], size[at + d]) >= similarity * np.maximum(size[at], size[at + d])]
                 for part in np.array_split(at, len(at) // 50_000 + 1):
                     near = part[(sketch[part] == sketch[part + d]).mean(axis=1) >= least]
@@ -248,6 +283,18 @@ def _marked_texts(marks: Broadcast):
     return run
 
 
+def _links(texts: DataFrame, sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links that connect all similar sets which share a node and differ in ``group``."""
+    members = nodes.join(sets.select("set_id", "size", "sketch", "group"), "set_id").select("node", "set_id", "size", "sketch", "group")
+    teams = stored(members.repartition("node").sortWithinPartitions("node")
+                   .mapInArrow(_alike(percent / 100), "team long, set_id binary").distinct(), "teams")
+    wanted = texts.sparkSession.sparkContext.broadcast(_marks(teams))
+    named = texts.mapInArrow(_marked_texts(wanted), "text string, set_id binary")
+    full = named.join(teams.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
+    return stored(teams.join(full, "set_id").select("team", "set_id", "text").repartition("team").sortWithinPartitions("team")
+                  .mapInArrow(_linked(percent, 100), "a binary, b binary"), "set-links")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 85,
                     recall: float = 0.99999) -> DataFrame:
     """Connected groups of documents whose shingle sets have a Jaccard similarity
@@ -267,16 +314,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     sets = stored(rows.where("size > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("size").alias("size"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")), "sets")
 
-    nodes = _nodes(sets).join(sets.select("set_id", "size", "sketch"), "set_id")
-    teams = stored(nodes.select("node", "set_id", "size", "sketch").repartition("node").sortWithinPartitions("node")
-                   .mapInArrow(_alike(percent / 100), "team long, set_id binary").distinct(), "teams")
-
-    wanted = docs.sparkSession.sparkContext.broadcast(_marks(teams))
-    named = given.select("text").mapInArrow(_marked_texts(wanted), "text string, set_id binary")
-    texts = named.join(teams.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
-    links = teams.join(texts, "set_id").select("team", "set_id", "text").repartition("team").sortWithinPartitions("team") \
-                 .mapInArrow(_linked(percent, 100), "a binary, b binary")
-    groups = connected_components(links).toDF("set_id", "component")
+    texts, own = given.select("text"), sets.withColumn("group", F.xxhash64("set_id"))
+    links, blocks = None, stored(_led_blocks(sets), "blocks")
+    if not blocks.isEmpty():
+        links = _links(texts, own, blocks, percent)
+        led = connected_components(links).toDF("set_id", "component")
+        own = stored(sets.join(led, "set_id", "left").withColumn("group", F.xxhash64(F.coalesce("component", "set_id"))).drop("component"), "led-sets")
+    more = _links(texts, own, _nodes(own), percent)
+    groups = connected_components(more if links is None else links.union(more)).toDF("set_id", "component")
     member = sets.select("set_id", "id").join(groups, "set_id", "left").select(
         "set_id", "id", F.coalesce("component", "set_id").alias("component"))
     least = member.groupBy("component").agg(F.min("id").alias("component_id"))
