@@ -52,6 +52,20 @@ SELECT request_partition, request_offset, 'removed', x0, x1, x2, x3 FROM (
   EXCEPT SELECT request_partition, request_offset, x0, x1, x2, x3 FROM cur)
 """
 
+SNAPSHOT_CORRECTIONS = f"""
+WITH {_SNAPSHOT_BASE},
+sound AS MATERIALIZED (SELECT * FROM first WHERE least(x0, x1, x2, x3) >= 0 AND greatest(x0, x1, x2, x3) < 1000000),
+sound_cand AS MATERIALIZED (
+  SELECT * FROM sound a WHERE NOT EXISTS (SELECT 1 FROM sound b WHERE b.t <= a.t AND {dom('b', 'a', X4)})),
+published AS MATERIALIZED (SELECT request_partition, request_offset, x0, x1, x2, x3 FROM snap),
+corrected AS MATERIALIZED (
+  SELECT request_partition, request_offset, x0, x1, x2, x3 FROM req JOIN sound_cand a ON a.t <= req.request_ts
+  WHERE NOT EXISTS (SELECT 1 FROM sound_cand b WHERE b.t <= req.request_ts AND {dom('b', 'a', X4)}))
+SELECT request_partition, request_offset, 'removed' AS change, x0, x1, x2, x3 FROM (SELECT * FROM published EXCEPT SELECT * FROM corrected)
+UNION ALL
+SELECT request_partition, request_offset, 'added', x0, x1, x2, x3 FROM (SELECT * FROM corrected EXCEPT SELECT * FROM published)
+"""
+
 PER_EPOCH_REQUEST_SNAPSHOTS = f"""
 WITH {VALID_D4},
 req AS MATERIALIZED (
