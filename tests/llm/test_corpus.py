@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
+from pareto.llm import fuzzy_lines
 from pareto.llm.components import connected_components
 from pareto.llm.decontamination import find_benchmark_text
 from pareto.llm.fuzzy_lines import dedup_lines
@@ -22,6 +23,7 @@ from pareto.llm.line_quality import fit_line_field, score_quality
 from pareto.llm.near_duplicates import near_duplicates, trees_for
 from pareto.llm.personal_data import find_personal_data
 from pareto.llm.source_mixing import mix_sources, three_one_two
+from pareto.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, source string"
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmn" for b in ("an", "eri", "ol", "ust") for c in ("a", "et", "ingo", "or")]
@@ -115,6 +117,16 @@ def test_lines_altered_as_much_as_allowed_are_found(spark, similarity):
         assert (removed[a], removed[b]) == (0, int(least and min(len(one), len(two)) >= 5 or one == two)), (first, second)
 
 
+def test_a_line_is_indexed_by_its_rarest_pairs_of_words_only(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(fuzzy_lines, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    common, rare = prose(80, 40), prose(81, 20)
+    lines = [f"{common} {rare}", f"{common} {rare} end", *(f"{common} {prose(82 + i, 20)}" for i in range(20))]
+    removed = by_id(dedup_lines(spark.createDataFrame([(i, line, "a") for i, line in enumerate(lines)], SCHEMA)), "lines.removed")
+    assert removed[0] == 0 and removed[1] == 1
+    assert kept["buckets"].groupBy("line").count().agg(F.max("count")).first()[0] <= 26  # 12 of 60 words may change, and with them 24 pairs
+
+
 def test_lines_that_share_a_passage_are_compared_with_each_other(spark):
     passage = prose(70, 8)
     lines = [f"{prose(71 + i // 2, 20)} {passage} {'one' if i % 2 else 'two'} {prose(171 + i // 2, 9)}" for i in range(40)]
