@@ -30,6 +30,8 @@ from pareto.session import ship_package
 from pareto.sources.tables import read_table
 
 BLOCK_BYTES = 8_000_000
+#: Blocks that a task may hold at once when it writes or reads them.
+GROUP_BLOCKS = 4
 VOCABULARY_FILE = "piece_bpe_32k.model"
 #: Stands for the end of a text; words are never empty.
 END = ""
@@ -218,7 +220,7 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: str, id: str = "doc_
     given = docs.select(F.col(id).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text).alias("text"))
     kind = given.schema["id"].dataType.simpleString()
     blocks = stored(given.mapInArrow(_blocks, f"ids array<{kind}>, train array<boolean>, sizes array<int>, codes array<int>, words array<string>, counts array<bigint>")
-                    .withColumn("block", F.monotonically_increasing_id()), "blocks")
+                    .withColumn("block", F.monotonically_increasing_id()), "blocks", GROUP_BLOCKS)
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")) \
                   .select("block", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     corpus = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
