@@ -68,6 +68,15 @@ def test_dominance_counts(build, probe):
     assert of.tolist() == [sum(dominates(a, x) for x in build) for a in probe]
 
 
+def test_counts_of_large_sets_are_divided_exactly():
+    rng = np.random.default_rng(3)
+    for top in (12, 1 << 60):  # many equal values, and hardly any
+        build, probe = ([rng.integers(0, top, n) for _ in range(3)] for n in (20_000, 3_000))
+        got = kernel.count_at_most(build, probe)
+        for i in range(0, 3_000, 97):
+            assert got[i] == np.logical_and.reduce([x <= y[i] for x, y in zip(build, probe)]).sum()
+
+
 @settings(max_examples=40, deadline=None)
 @given(point_sets(2), point_sets(2))
 def test_dominance_min_and_any(build, probe):

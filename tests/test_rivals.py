@@ -9,7 +9,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 from brute import dominates, skyline_of
+from pyspark.sql import functions as F
 
+from pareto.operators import counts, kernel
 from pareto.operators.kernel import skyline_index
 from pareto.operators.pieces import compare_in_pieces, merge_in_pieces
 from pareto.plans.offers import MEASURES, eligible
@@ -37,6 +39,25 @@ def test_comparison_in_pieces(spark, rows):
     assert compare_in_pieces(a.limit(0), b, XY, "n").count() == 0
 
 
+def test_counting_shuffles_each_point_a_few_times(spark):
+    points = spark.range(40_000).select(*(F.pmod(F.xxhash64("id", F.lit(d)), F.lit(1 << 50)).alias(d) for d in XY)).persist()
+    sent = spark.sparkContext.accumulator(0)
+    compare = counts.count_at_most
+
+    def counting(build, probe):
+        sent.add(len(build[0]) + len(probe[0]))
+        return compare(build, probe)
+
+    counts.count_at_most = counting
+    try:
+        found = counts.count_dominators(points, points, XY, "n", slab_rows=400).agg(F.sum("n")).first()[0]
+    finally:
+        counts.count_at_most = compare
+    assert 0 < sent.value <= 2 * len(XY) * 40_000
+    x = [points.toArrow().column(d).to_numpy() for d in XY]
+    assert found == kernel.count_at_most(x, x).sum() - 40_000
+
+
 @pytest.mark.parametrize("rows", [1, 9, 1000])
 def test_merge_in_pieces_of_a_large_frontier(spark, rows):
     points = [(x, float(y), 60 - x - y + (x * int(y)) % 2) for x in range(12) for y in range(12)]
