@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dominance import dominance_stat
-from ..operators.skyline import complete_points, skyline, skyline_layers, skyline_rows
+from ..operators.skyline import complete_points, local_layers, skyline, skyline_layers, skyline_rows
 from ..session import materialize
 from ..sources.tables import read_table
 
@@ -185,10 +185,19 @@ def offer_dominance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*MEASURES, "offers", "dominated_by", "dominates")
 
 
+def _skyband(pts: DataFrame, k: int) -> DataFrame:
+    """Distinct points that fewer than ``k`` others dominate, with their number of ``dominators``.
+
+    Such a point is in the first ``k`` layers of any part of the set.  Whatever dominates it has
+    fewer dominators still, so only points of those layers need to be counted.
+    """
+    near = materialize(local_layers(pts, MEASURES, k))
+    return dominance_stat(near, near, MEASURES, "dominators", "count_dominators").where(F.col("dominators") < k)
+
+
 def offer_k_skyband(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Offers dominated by fewer than ``k`` distinct points."""
-    pts = _distinct_with_offers(spark, base_dir).select(*MEASURES)
-    counted = dominance_stat(pts, pts, MEASURES, "dominators", "count_dominators").where(F.col("dominators") < k)
+    counted = _skyband(_distinct_with_offers(spark, base_dir).select(*MEASURES), k)
     elig = eligible(spark, base_dir).select("offer_id", *MEASURES).distinct()
     return elig.join(counted, MEASURES).select("offer_id", "dominators")
 
@@ -198,10 +207,12 @@ def offer_top_k_dominating(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
     The threshold is the k-th largest count, read from a bounded top-k; rank is
     one plus the number of points with a larger count, computed from the
-    (at most k) distinct counts at or above the threshold.
+    (at most k) distinct counts at or above the threshold.  Whatever dominates a
+    point dominates more than it does, so fewer than ``k`` points dominate one of the first ``k``.
     """
     pts = _distinct_with_offers(spark, base_dir).select(*MEASURES)
-    counted = materialize(dominance_stat(pts, pts, MEASURES, "dominates", "count_dominated"))
+    best = materialize(_skyband(pts, k).select(*MEASURES))
+    counted = materialize(dominance_stat(best, pts, MEASURES, "dominates", "count_dominated"))
     top = counted.orderBy(F.desc("dominates")).limit(k).agg(F.min("dominates")).collect()[0][0]
     if top is None:
         return counted.limit(0).select(F.lit(1).alias("rank"), *MEASURES, "dominates")

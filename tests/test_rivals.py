@@ -12,8 +12,10 @@ from brute import dominates, skyline_of
 from pyspark.sql import functions as F
 
 from pareto.operators import counts, kernel
+from pareto.operators.dominance import dominance_stat
 from pareto.operators.kernel import skyline_index
 from pareto.operators.pieces import compare_in_pieces, merge_in_pieces
+from pareto.plans import offers
 from pareto.plans.offers import MEASURES, eligible
 from pareto.plans.rivals import failover_pairs, representatives
 
@@ -58,6 +60,21 @@ def test_counting_shuffles_each_point_a_few_times(spark):
     assert found == kernel.count_at_most(x, x).sum() - 40_000
 
 
+def test_skyband_counts_only_points_near_the_skyline(spark, monkeypatch):
+    points = [(*p, sum(p) % 7) for p in cloud(900, 5)]
+    counted = []
+
+    def counting(probe, build, *args):
+        counted.append((probe.count(), build.count()))
+        return dominance_stat(probe, build, *args)
+
+    monkeypatch.setattr(offers, "dominance_stat", counting)
+    found = offers._skyband(spark.createDataFrame(points, "latency_ms int, price_micros int, error_ppm int, downtime_s int").repartition(2), 3)
+    beaten = {p: sum(dominates(q, p) for q in points) for p in points}
+    assert {tuple(r[:4]): r["dominators"] for r in found.collect()} == {p: n for p, n in beaten.items() if n < 3}
+    assert max(counted[0]) < len(points)
+
+
 @pytest.mark.parametrize("rows", [1, 9, 1000])
 def test_merge_in_pieces_of_a_large_frontier(spark, rows):
     points = [(x, float(y), 60 - x - y + (x * int(y)) % 2) for x in range(12) for y in range(12)]
