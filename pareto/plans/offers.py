@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dominance import dominance_stat
+from ..operators.slabs import count_both_ways
 from ..operators.skyline import complete_points, local_layers, skyline, skyline_layers, skyline_rows
 from ..session import materialize
 from ..sources.tables import read_table
@@ -171,18 +172,19 @@ def offer_skycube(spark: SparkSession, base_dir: str) -> DataFrame:
         "subspace", "offer_id")
 
 
+def _points_with_offers(spark, base_dir) -> DataFrame:
+    """Distinct points and their number of offers, with one shuffle for both steps."""
+    elig = eligible(spark, base_dir).select("offer_id", *MEASURES).repartition(*MEASURES).distinct()
+    return elig.groupBy(*MEASURES).agg(F.count(F.lit(1)).alias("offers"))
+
+
 def _distinct_with_offers(spark, base_dir) -> DataFrame:
-    elig = eligible(spark, base_dir).select("offer_id", *MEASURES).distinct()
-    return materialize(elig.groupBy(*MEASURES).agg(F.count(F.lit(1)).alias("offers")))
+    return materialize(_points_with_offers(spark, base_dir))
 
 
 def offer_dominance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct point: offers, points dominating it, points it dominates."""
-    pts = _distinct_with_offers(spark, base_dir)
-    build = pts.select(*MEASURES)
-    out = dominance_stat(pts, build, MEASURES, "dominated_by", "count_dominators")
-    out = dominance_stat(out, build, MEASURES, "dominates", "count_dominated")
-    return out.select(*MEASURES, "offers", "dominated_by", "dominates")
+    return count_both_ways(_points_with_offers(spark, base_dir), MEASURES, "dominated_by", "dominates")
 
 
 def _skyband(pts: DataFrame, k: int) -> DataFrame:
