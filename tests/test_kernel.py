@@ -110,3 +110,24 @@ def test_grouped_skyline_matches_brute_force_per_group(case, block):
     assert len(got) == len(set(got)), "one row per distinct point of a group"
     want = {(g, p) for g in {g for g, _ in rows} for p in skyline_of([p for h, p in rows if h == g])}
     assert set(got) == want
+
+
+def test_large_frontiers_are_not_compared_pair_by_pair(monkeypatch):
+    draw = np.random.default_rng(3)
+    points = draw.integers(0, 1_000_000, (60_000, 3))
+    cols = [*points.T, 1_500_000 - points.sum(axis=1) + draw.integers(0, 2_000, len(points))]
+    codes = np.where(np.arange(len(points)) % 50 == 0, np.arange(len(points)) % 7, 9)
+    compare, pairs = kernel._weakly_dominated, []
+
+    def counting(front, cand):
+        pairs.append(len(front[0]) * len(cand[0]))
+        return compare(front, cand)
+
+    monkeypatch.setattr(kernel, "_weakly_dominated", counting)
+    found = kernel.skyline_index_by(codes, cols)
+    assert sum(pairs) < len(points) ** 2 / 10
+    for code in np.unique(codes):
+        own = np.flatnonzero(codes == code)
+        some = own[::37]
+        free = ~kernel.dominance_any([c[own] for c in cols], [c[some] for c in cols])
+        assert set(some[free]) == set(found) & set(some)
