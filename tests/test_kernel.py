@@ -131,3 +131,23 @@ def test_large_frontiers_are_not_compared_pair_by_pair(monkeypatch):
         some = own[::37]
         free = ~kernel.dominance_any([c[own] for c in cols], [c[some] for c in cols])
         assert set(some[free]) == set(found) & set(some)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(min_value=1, max_value=4).flatmap(lambda d: st.tuples(st.just(d), point_sets(d))))
+def test_chain_layers_match_repeated_skylines(case):
+    d, points = case
+    points = sorted(set(points))
+    want, left, layer = {}, set(points), 1
+    while left:
+        top = skyline_of(left)
+        want.update(dict.fromkeys(top, layer))
+        left -= top
+        layer += 1
+    if points:
+        assert kernel.chain_layers(columns(points, d), np.ones(len(points), np.int64)).tolist() == [want[p] for p in points]
+
+
+def test_chain_layers_build_on_layers_from_elsewhere():
+    x = np.arange(1_000)
+    assert kernel.chain_layers([x, x], np.where(x == 300, 5_000, 1)).tolist() == [*range(1, 301), *range(5_000, 5_700)]

@@ -182,6 +182,20 @@ def test_skyline_layers_peel_several_layers_per_pass(spark, depth, limit):
     assert got == brute_layers(pts)
 
 
+def test_many_layers_take_few_steps(spark):
+    # A chain of 2,000 layers runs through all boxes, and some points lie beside it.
+    pts = [(i, i, i) for i in range(2_000)] + [(0, 3_000, 0), (3_000, 0, 1), (3_000, 3_000, 1_500)]
+    df, names = frame(spark, pts)
+    jobs = "layers-of-a-chain"
+    spark.sparkContext.setJobGroup(jobs, jobs)
+    try:
+        got = {tuple(r[n] for n in names): r.layer for r in skyline_layers(df, names, broadcast_limit=300).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {**{(i, i, i): i + 1 for i in range(2_000)}, (0, 3_000, 0): 2, (3_000, 0, 1): 2, (3_000, 3_000, 1_500): 1_502}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(jobs)) < 60
+
+
 def test_local_layers_hold_the_first_global_layers(spark):
     rnd = random.Random(5)
     pts = list({tuple(rnd.randint(0, 30) for _ in range(2)) for _ in range(800)})
