@@ -209,15 +209,15 @@ def grid_prune(spark: SparkSession, base_dir: str, splits: int = 4) -> DataFrame
 
 def cell_load_profile(spark: SparkSession, base_dir: str, splits: int = 4) -> DataFrame:
     """Per strategy and occupied cell: records, distinct points and the size of
-    the cell's own skyline.  One keyed skyline covers all three strategies."""
-    recs = topic_records(spark, base_dir, D4)
+    the cell's own skyline.  One keyed skyline covers all three strategies.
+    Records are collapsed to points before each gets its three cells."""
+    points = materialize(collapse_points(topic_records(spark, base_dir, D4), X4, "records"))
     xs = [F.col(c) for c in X4]
-    tagged = recs.select(*X4, F.explode(F.array(*[
+    tagged = points.select(*X4, "records", F.explode(F.array(*[
         F.struct(F.lit(s).alias("strategy"), cell_of(s, xs, splits, D4.max_value).alias("cell"))
-        for s in ("dim", "grid", "angle")])).alias("c")).select("c.strategy", "c.cell", *X4)
+        for s in ("dim", "grid", "angle")])).alias("c")).select("c.strategy", "c.cell", "records", *X4)
     counts = tagged.groupBy("strategy", "cell").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(*X4).alias("points"))
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("points"))
     local = skyline(tagged, X4, by=["strategy", "cell"]).groupBy("strategy", "cell").agg(
         F.count(F.lit(1)).alias("local_skyline"))
     return counts.join(local, ["strategy", "cell"], "left").select(

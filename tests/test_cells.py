@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pareto.functions.cells import angles, cell_of, check_strategy
 from pareto.operators.partition import grid_prune
 from pareto.operators.skyline import drop_shadowed, skyline
+from pareto.plans.points import cell_load_profile
 
 BASIC2 = [(9, 1), (3, 7), (2, 6), (5, 5), (4, 4), (7, 7), (6, 2), (1, 9)]
 
@@ -87,3 +88,13 @@ def test_shadowed_boxes_however_many_are_possible(spark, splits, limit):
     df = spark.createDataFrame(pts, "x0 long, x1 long, x2 long, x3 long")
     assert {tuple(r) for r in drop_shadowed(df, dims, splits, 1000, limit).collect()} == want
     assert {tuple(r) for r in skyline(df, dims, strategy="grid", splits=splits, max_value=1000).collect()} == skyline_of(pts)
+
+
+def test_load_profile_gives_cells_to_points_and_not_to_records(spark, scratch):
+    # Made-up records: two points in one cell, one of them sent 50 times and once more as a replay.
+    rows = [("svc.qos.d4", 0, i, "1 2 3 4") for i in [*range(50), 0]] + [("svc.qos.d4", 1, 0, "2 2 3 4")]
+    spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string").write.parquet(f"{scratch}/point_messages.parquet")
+    profile = cell_load_profile(spark, scratch)
+    assert {(r.strategy, r.records, r.points, r.local_skyline) for r in profile.where("strategy != 'angle'").collect()} == {("dim", 51, 2, 1), ("grid", 51, 2, 1)}
+    # Points are distinct before they are repeated for each strategy.
+    assert "distinct" not in profile._jdf.queryExecution().executedPlan().toString()
